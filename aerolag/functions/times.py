@@ -15,7 +15,6 @@ UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?Z$"
 # 'YYYY-MM-DD HH:MM', optionally ':SS': the layout of hourly weather times.
 READING_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c) -> Column:
@@ -54,7 +53,8 @@ def seconds_between(start, end) -> Column:
 
 def wall_clock_seconds(t) -> Column:
     """Seconds since 1970-01-01 00:00 of the same wall clock, as DOUBLE."""
-    return seconds_between(_EPOCH_NTZ, _col(t)).cast("double")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return seconds_between(epoch, _col(t)).cast("double")
 
 
 def local_date(t) -> Column:
