@@ -65,6 +65,24 @@ def _latest_fetch(rows: DataFrame, key: tuple[str, ...], index_col: str) -> Data
     )
 
 
+def exploded_flight_items(payloads: DataFrame) -> DataFrame:
+    """Every counting payload exploded to its flight items (``item_index``,
+    ``item``), plus one marker row with a null ``item_index`` for a counting
+    payload without items. Narrow: no shuffle."""
+    counting = _parsed(payloads).filter(F.col("counts"))
+    return counting.select(
+        "payload_id",
+        *FLIGHT_PAGE_KEY,
+        "fetched_at",
+        F.posexplode_outer(flight_list(F.col("body"))).alias("item_index", "item"),
+    )
+
+
+def latest_fetch_rows(rows: DataFrame, key: tuple[str, ...] = FLIGHT_PAGE_KEY, index_col: str = "item_index") -> DataFrame:
+    """Rows of the latest counting fetch per ``key`` (see :func:`_latest_fetch`)."""
+    return _latest_fetch(rows, key, index_col)
+
+
 def flight_items(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
     """One row per flight item of each counting payload: payload keys,
     ``item_index`` (0-based) and ``item`` (VARIANT).
@@ -72,13 +90,7 @@ def flight_items(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
     With ``latest_only`` only the latest fetch of each (airport, request_date,
     page) contributes. A counting payload without items still decides which
     fetch is latest, so a refetch that lost its flights supersedes the old one."""
-    counting = _parsed(payloads).filter(F.col("counts"))
-    exploded = counting.select(
-        "payload_id",
-        *FLIGHT_PAGE_KEY,
-        "fetched_at",
-        F.posexplode_outer(flight_list(F.col("body"))).alias("item_index", "item"),
-    )
+    exploded = exploded_flight_items(payloads)
     if not latest_only:
         return exploded.filter(F.col("item_index").isNotNull()).dropDuplicates(["payload_id", "item_index"])
     return _latest_fetch(exploded, FLIGHT_PAGE_KEY, "item_index")
@@ -157,11 +169,10 @@ def flatten_flight_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) ->
     return flight_records(flight_items(payloads), keep)
 
 
-def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
-    """One row per hourly reading of the used weather response of each
-    (airport, request_date): the latest counting fetch, ties to the larger
-    payload_id. Condition text is kept exactly; a missing condition gives
-    'N/A' and a null code. ``hour_index`` is the reading's list position."""
+def exploded_weather_readings(payloads: DataFrame) -> DataFrame:
+    """Typed hourly readings of every counting weather payload, plus one
+    marker row (null ``hour_index``) for a counting payload without hours.
+    Narrow: no shuffle."""
     counting = _parsed(payloads).filter(F.col("counts"))
     exploded = counting.select(
         "payload_id",
@@ -169,10 +180,6 @@ def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame
         "fetched_at",
         F.posexplode_outer(weather_hours(F.col("body"))).alias("hour_index", "hour"),
     )
-    if latest_only:
-        exploded = _latest_fetch(exploded, WEATHER_DAY_KEY, "hour_index")
-    else:
-        exploded = exploded.filter(F.col("hour_index").isNotNull()).dropDuplicates(["payload_id", "hour_index"])
     h = F.col("hour")
     return exploded.select(
         "airport",
@@ -192,6 +199,17 @@ def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame
     )
 
 
+def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
+    """One row per hourly reading of the used weather response of each
+    (airport, request_date): the latest counting fetch, ties to the larger
+    payload_id. Condition text is kept exactly; a missing condition gives
+    'N/A' and a null code. ``hour_index`` is the reading's list position."""
+    exploded = exploded_weather_readings(payloads)
+    if latest_only:
+        return _latest_fetch(exploded, WEATHER_DAY_KEY, "hour_index")
+    return exploded.filter(F.col("hour_index").isNotNull()).dropDuplicates(["payload_id", "hour_index"])
+
+
 WEATHER_READING_COLUMNS = (
     "airport",
     "time",
