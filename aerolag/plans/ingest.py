@@ -312,3 +312,152 @@ def weather_coverage(enriched: DataFrame) -> DataFrame:
 
 def weather_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_coverage(enrich_flights_weather(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_LOCAL_SQL = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}})?') "
+    "THEN try_strptime({c}, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M']) END"
+)
+_UTC_SQL = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}})?Z') "
+    "THEN try_strptime({c}, ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%MZ']) END"
+)
+_READING_SQL = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?') "
+    "THEN try_strptime({c}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END"
+)
+
+
+def _leaf(path: str) -> str:
+    return f"json_extract_string(item, '{path}')"
+
+
+FLIGHT_ITEMS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM flight_payloads),
+counting AS (SELECT * FROM p WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)),
+latest AS (SELECT * FROM counting QUALIFY row_number() OVER (
+  PARTITION BY airport, request_date, page ORDER BY fetched_at DESC, payload_id DESC) = 1),
+fl AS (SELECT payload_id, json_extract(payload, '$.FlightStatusResource.Flights.Flight') AS f FROM latest)
+SELECT payload_id, CAST(i AS INTEGER) AS item_index, json_extract(f, '$[' || i || ']') AS item
+FROM fl, range(CAST(json_array_length(f) AS BIGINT)) t(i) WHERE json_type(f) = 'ARRAY'
+UNION ALL
+SELECT payload_id, 0 AS item_index, f AS item FROM fl WHERE json_type(f) = 'OBJECT'
+"""
+
+_DEP_ACT = _leaf("$.Departure.ActualTimeLocal.DateTime")
+_DEP_SCHED = _leaf("$.Departure.ScheduledTimeLocal.DateTime")
+_ARR_ACT = _leaf("$.Arrival.ActualTimeLocal.DateTime")
+_ARR_SCHED = _leaf("$.Arrival.ScheduledTimeLocal.DateTime")
+_DEP_EFF = _LOCAL_SQL.format(c=f"coalesce({_DEP_ACT}, {_DEP_SCHED})")
+_ARR_EFF = _LOCAL_SQL.format(c=f"coalesce({_ARR_ACT}, {_ARR_SCHED})")
+
+FLATTEN_FLIGHT_PAYLOADS_SQL = f"""
+SELECT payload_id, item_index,
+  {_leaf('$.MarketingCarrier.FlightNumber')} AS FlightNumber,
+  {_leaf('$.Departure.AirportCode')} AS DepartureAirport,
+  {_DEP_EFF} AS DepartureTimeLocal,
+  {_UTC_SQL.format(c=f"coalesce({_leaf('$.Departure.ActualTimeUTC.DateTime')}, {_leaf('$.Departure.ScheduledTimeUTC.DateTime')})")} AS DepartureTimeUTC,
+  CASE WHEN {_DEP_ACT} IS NULL THEN 0.0 ELSE CAST(date_diff('second', {_LOCAL_SQL.format(c=_DEP_ACT)}, {_LOCAL_SQL.format(c=_DEP_SCHED)}) AS DOUBLE) END AS DepartureDelayDuration,
+  {_leaf('$.Arrival.AirportCode')} AS ArrivalAirport,
+  {_ARR_EFF} AS ArrivalTimeLocal,
+  {_UTC_SQL.format(c=f"coalesce({_leaf('$.Arrival.ActualTimeUTC.DateTime')}, {_leaf('$.Arrival.ScheduledTimeUTC.DateTime')})")} AS ArrivalTimeUTC,
+  CASE WHEN {_ARR_ACT} IS NULL THEN 0.0 ELSE CAST(date_diff('second', {_DEP_EFF}, {_LOCAL_SQL.format(c=_ARR_SCHED)}) AS DOUBLE) END AS ArrivalDelayDuration,
+  {_leaf('$.Equipment.AircraftCode')} AS AircraftCode,
+  'carrier_api' AS source
+FROM ({FLIGHT_ITEMS_SQL})
+"""
+
+_HOUR = "json_extract(hs, '$[' || i || ']')"
+
+WEATHER_READINGS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM weather_payloads),
+counting AS (SELECT * FROM p WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)),
+latest AS (SELECT * FROM counting QUALIFY row_number() OVER (
+  PARTITION BY airport, request_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
+h AS (SELECT airport, payload_id, json_extract(payload, '$.forecast.forecastday[0].hour') AS hs FROM latest),
+r AS (SELECT airport, payload_id, CAST(i AS INTEGER) AS hour_index, {_HOUR} AS hr
+      FROM h, range(CAST(json_array_length(hs) AS BIGINT)) t(i) WHERE json_type(hs) = 'ARRAY')
+SELECT airport,
+  {_READING_SQL.format(c="json_extract_string(hr, '$.time')")} AS time,
+  TRY_CAST(json_extract_string(hr, '$.temp_c') AS DOUBLE) AS temp_c,
+  TRY_CAST(json_extract_string(hr, '$.humidity') AS INTEGER) AS humidity,
+  TRY_CAST(json_extract_string(hr, '$.precip_mm') AS DOUBLE) AS precip_mm,
+  TRY_CAST(json_extract_string(hr, '$.wind_kph') AS DOUBLE) AS wind_kph,
+  coalesce(json_extract_string(hr, '$.condition.text'), 'N/A') AS condition_text,
+  TRY_CAST(json_extract_string(hr, '$.condition.code') AS INTEGER) AS condition_code,
+  TRY_CAST(json_extract_string(hr, '$.vis_km') AS DOUBLE) AS vis_km,
+  TRY_CAST(json_extract_string(hr, '$.gust_kph') AS DOUBLE) AS gust_kph,
+  payload_id, hour_index
+FROM r
+"""
+
+FLATTEN_WEATHER_PAYLOADS_SQL = f"""
+SELECT airport, time, temp_c, humidity, precip_mm, wind_kph, condition_text, condition_code, vis_km, gust_kph, payload_id
+FROM ({WEATHER_READINGS_SQL})
+"""
+
+
+def _nearest_sql(side: str, airport: str, day: str, target: str) -> str:
+    return f"""
+{side} AS (
+  SELECT f.payload_id, f.item_index,
+    struct_pack(time := r.time, temp_c := r.temp_c, humidity := r.humidity, precip_mm := r.precip_mm,
+      wind_kph := r.wind_kph, condition_text := r.condition_text, condition_code := r.condition_code,
+      vis_km := r.vis_km, gust_kph := r.gust_kph) AS w
+  FROM f JOIN r ON r.airport = f.{airport} AND CAST(r.time AS DATE) = CAST(f.{day} AS DATE)
+  WHERE f.{target} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY f.payload_id, f.item_index
+    ORDER BY abs(date_diff('second', r.time, f.{target})), r.time, r.payload_id DESC, r.hour_index) = 1)"""
+
+
+def _enrich_sql(arrival_day: str) -> str:
+    return f"""
+WITH f AS ({FLATTEN_FLIGHT_PAYLOADS_SQL}),
+r AS (SELECT * FROM ({WEATHER_READINGS_SQL}) WHERE time IS NOT NULL),
+{_nearest_sql('d', 'DepartureAirport', 'DepartureTimeLocal', 'DepartureTimeLocal')},
+{_nearest_sql('a', 'ArrivalAirport', arrival_day, 'ArrivalTimeLocal')}
+SELECT f.*, d.w AS DepartureWeather, a.w AS ArrivalWeather
+FROM f LEFT JOIN d USING (payload_id, item_index) LEFT JOIN a USING (payload_id, item_index)
+"""
+
+
+ENRICH_FLIGHTS_WEATHER_SQL = _enrich_sql("DepartureTimeLocal")
+ENRICH_FLIGHTS_ARRIVAL_DAY_SQL = _enrich_sql("ArrivalTimeLocal")
+
+INGEST_FLIGHT_PAYLOADS_SQL = (
+    f"SELECT *, CAST(DepartureTimeLocal AS DATE) AS dep_date FROM ({ENRICH_FLIGHTS_WEATHER_SQL})"
+)
+
+WEATHER_REQUEST_KEYS_SQL = f"""
+SELECT DISTINCT airport, day FROM (
+  SELECT DepartureAirport AS airport, CAST(DepartureTimeLocal AS DATE) AS day FROM ({FLATTEN_FLIGHT_PAYLOADS_SQL})
+  UNION ALL
+  SELECT ArrivalAirport AS airport, CAST(DepartureTimeLocal AS DATE) AS day FROM ({FLATTEN_FLIGHT_PAYLOADS_SQL}))
+WHERE airport IS NOT NULL AND day IS NOT NULL
+"""
+
+CONDITION_CATALOG_SQL = f"""
+SELECT condition_code, condition_text, count(*) AS readings, count(DISTINCT airport) AS airports
+FROM ({FLATTEN_WEATHER_PAYLOADS_SQL}) GROUP BY 1, 2
+"""
+
+WEATHER_COVERAGE_REPORT_SQL = f"""
+SELECT DepartureAirport, count(*) AS flights,
+  CAST(sum(CASE WHEN DepartureWeather IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS with_departure_weather,
+  CAST(sum(CASE WHEN ArrivalWeather IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS with_arrival_weather,
+  CAST(sum(CASE WHEN DepartureWeather IS NOT NULL AND ArrivalWeather IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS with_both
+FROM ({ENRICH_FLIGHTS_WEATHER_SQL}) WHERE DepartureAirport IS NOT NULL GROUP BY 1
+"""
+
+
+def _lag_sql(table: str, feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, lag_days, count(*) AS payloads, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT DISTINCT payload_id, CAST(CAST(timezone('UTC', fetched_at) AS DATE) - request_date AS INTEGER) AS lag_days FROM {table})
+GROUP BY lag_days
+"""
+
+
+LATE_LANDING_REPORT_SQL = _lag_sql("flight_payloads", "flight") + " UNION ALL " + _lag_sql("weather_payloads", "weather")
