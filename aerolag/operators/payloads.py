@@ -48,20 +48,54 @@ def _latest_fetch(rows: DataFrame, key: tuple[str, ...], index_col: str) -> Data
     payload_id), drop the per-payload marker rows (null ``index_col``) and
     re-landed copies of the same (payload_id, index).
 
-    The window partitions by ``key`` only (no sort inside a partition is needed
-    for an unbounded max); the following de-duplication is clustered on a
-    superset of ``key`` and reuses the window's partitioning."""
-    w = Window.partitionBy(*key)
-    latest = F.max(F.struct("fetched_at", "payload_id")).over(w)
+    One shuffle on ``key`` and one sort by (payload_id, index) inside each
+    key serve both steps: the unbounded max picks the latest fetch, and a row
+    equal in (payload_id, index) to its predecessor is a re-landed copy."""
+    ordered = Window.partitionBy(*key).orderBy("payload_id", index_col)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = F.max(F.struct("fetched_at", "payload_id")).over(whole)
+    previous = F.lag(F.struct("payload_id", index_col)).over(ordered)
+    current = F.struct("payload_id", index_col)
     return (
         rows.withColumn("_latest", latest)
+        .withColumn("_previous", previous)
         .filter(
             (F.col("_latest.fetched_at") == F.col("fetched_at"))
             & (F.col("_latest.payload_id") == F.col("payload_id"))
             & F.col(index_col).isNotNull()
+            & (F.col("_previous").isNull() | ~F.col("_previous").eqNullSafe(current))
         )
-        .drop("_latest")
-        .dropDuplicates([*key, "payload_id", index_col])
+        .drop("_latest", "_previous")
+    )
+
+
+def _explode_counting(payloads: DataFrame, key: tuple[str, ...], elements, index_col: str, value_col: str) -> DataFrame:
+    """Explode each payload's elements (``elements(body)``: an array or null)
+    into (``index_col``, ``value_col``) rows of counting payloads only, with
+    one marker row (null index) for a counting payload without elements.
+
+    The body is parsed once, in the projection below the generator: the
+    "counts" flag is produced by the generator itself, so the filter on it
+    cannot be pushed beneath the parse and evaluate it a second time."""
+    parsed = payloads.select("payload_id", *key, "fetched_at", "http_status", parse_body("payload").alias("body"))
+    body = F.col("body")
+    items = elements(body)
+    counts = (F.col("http_status") == 200) & body.isNotNull()
+    per_item = F.transform(
+        items, lambda x, i: F.struct(i.alias(index_col), x.alias(value_col), counts.alias("_counts"))
+    )
+    marker = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias(index_col),
+            F.lit(None).cast("variant").alias(value_col),
+            counts.alias("_counts"),
+        )
+    )
+    entries = F.when(F.coalesce(F.size(items), F.lit(0)) > 0, per_item).otherwise(marker)
+    return (
+        parsed.select("payload_id", *key, "fetched_at", F.inline(entries))
+        .filter(F.col("_counts"))
+        .drop("_counts")
     )
 
 
@@ -69,13 +103,7 @@ def exploded_flight_items(payloads: DataFrame) -> DataFrame:
     """Every counting payload exploded to its flight items (``item_index``,
     ``item``), plus one marker row with a null ``item_index`` for a counting
     payload without items. Narrow: no shuffle."""
-    counting = _parsed(payloads).filter(F.col("counts"))
-    return counting.select(
-        "payload_id",
-        *FLIGHT_PAGE_KEY,
-        "fetched_at",
-        F.posexplode_outer(flight_list(F.col("body"))).alias("item_index", "item"),
-    )
+    return _explode_counting(payloads, FLIGHT_PAGE_KEY, flight_list, "item_index", "item")
 
 
 def latest_fetch_rows(rows: DataFrame, key: tuple[str, ...] = FLIGHT_PAGE_KEY, index_col: str = "item_index") -> DataFrame:
@@ -173,13 +201,7 @@ def exploded_weather_readings(payloads: DataFrame) -> DataFrame:
     """Typed hourly readings of every counting weather payload, plus one
     marker row (null ``hour_index``) for a counting payload without hours.
     Narrow: no shuffle."""
-    counting = _parsed(payloads).filter(F.col("counts"))
-    exploded = counting.select(
-        "payload_id",
-        *WEATHER_DAY_KEY,
-        "fetched_at",
-        F.posexplode_outer(weather_hours(F.col("body"))).alias("hour_index", "hour"),
-    )
+    exploded = _explode_counting(payloads, WEATHER_DAY_KEY, weather_hours, "hour_index", "hour")
     h = F.col("hour")
     return exploded.select(
         "airport",

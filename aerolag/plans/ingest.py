@@ -254,8 +254,13 @@ def missing_hours(payloads: DataFrame) -> DataFrame:
 
     The hours of each response (those dated on its request date) are reduced
     to a small array before any shuffle; the used response per airport-day is
-    then a max over (fetched_at, payload_id), partially aggregated."""
-    parsed = payloads.withColumn("_b", parse_body("payload")).filter((F.col("http_status") == 200) & F.col("_b").isNotNull())
+    then a max over (fetched_at, payload_id) of the counting responses,
+    partially aggregated. Non-counting responses are masked inside the
+    aggregate rather than filtered out before it, so the body is parsed once."""
+    parsed = payloads.select(
+        "airport", "request_date", "fetched_at", "payload_id", "http_status", parse_body("payload").alias("_b")
+    )
+    counts = (F.col("http_status") == 200) & F.col("_b").isNotNull()
     hours = F.coalesce(pops.weather_hours(F.col("_b")), F.array().cast("array<variant>"))
     present = F.array_distinct(
         F.transform(
@@ -264,9 +269,14 @@ def missing_hours(payloads: DataFrame) -> DataFrame:
         )
     )
     used = (
-        parsed.select("airport", "request_date", "fetched_at", "payload_id", present.alias("_hours"))
+        parsed.select(
+            "airport",
+            "request_date",
+            F.when(counts, F.struct("fetched_at", "payload_id", present.alias("_hours"))).alias("_r"),
+        )
         .groupBy("airport", "request_date")
-        .agg(F.max(F.struct("fetched_at", "payload_id", "_hours")).alias("_u"))
+        .agg(F.max("_r").alias("_u"))
+        .filter(F.col("_u").isNotNull())
     )
     missing = F.array_except(F.sequence(F.lit(0), F.lit(23)), F.col("_u._hours"))
     return (
@@ -461,3 +471,60 @@ GROUP BY lag_days
 
 
 LATE_LANDING_REPORT_SQL = _lag_sql("flight_payloads", "flight") + " UNION ALL " + _lag_sql("weather_payloads", "weather")
+
+MISSING_WEATHER_HOURS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM weather_payloads),
+counting AS (SELECT * FROM p WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)),
+latest AS (SELECT * FROM counting QUALIFY row_number() OVER (
+  PARTITION BY airport, request_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
+h AS (SELECT airport, request_date, json_extract(payload, '$.forecast.forecastday[0].hour') AS hs FROM latest),
+r AS (SELECT airport, request_date, {_READING_SQL.format(c="json_extract_string(hs, '$[' || i || '].time')")} AS t
+      FROM h, range(CAST(json_array_length(hs) AS BIGINT)) t(i) WHERE json_type(hs) = 'ARRAY'),
+present AS (SELECT airport, request_date, count(DISTINCT hour(t)) AS n, list(DISTINCT CAST(hour(t) AS INTEGER)) AS hrs
+            FROM r WHERE t IS NOT NULL AND CAST(t AS DATE) = request_date GROUP BY 1, 2)
+SELECT l.airport, l.request_date AS day, CAST(coalesce(p.n, 0) AS INTEGER) AS hours_present,
+  list_filter(CAST(range(24) AS INTEGER[]), lambda x: NOT list_contains(coalesce(p.hrs, CAST([] AS INTEGER[])), x)) AS missing
+FROM latest l LEFT JOIN present p USING (airport, request_date)
+WHERE coalesce(p.n, 0) < 24
+"""
+
+
+def _health_sql(table: str, feed: str, items_path: str, single_object: bool) -> str:
+    count_object = "WHEN json_type(x) = 'OBJECT' THEN 1" if single_object else ""
+    return f"""
+SELECT '{feed}' AS feed, request_date, count(*) AS payloads,
+  CAST(sum(CASE WHEN http_status <> 200 THEN 1 ELSE 0 END) AS BIGINT) AS http_error,
+  CAST(sum(CASE WHEN http_status = 200 AND NOT ok THEN 1 ELSE 0 END) AS BIGINT) AS bad_body,
+  CAST(sum(CASE WHEN http_status = 200 AND ok AND n = 0 THEN 1 ELSE 0 END) AS BIGINT) AS empty,
+  CAST(sum(CASE WHEN http_status = 200 AND ok AND n > 0 THEN 1 ELSE 0 END) AS BIGINT) AS usable,
+  CAST(sum(CASE WHEN http_status = 200 AND ok AND n > 0 THEN n ELSE 0 END) AS BIGINT) AS items
+FROM (SELECT *, CASE WHEN NOT ok THEN 0 WHEN json_type(x) = 'ARRAY' THEN json_array_length(x) {count_object} ELSE 0 END AS n
+      FROM (SELECT request_date, http_status, coalesce(json_valid(payload), false) AS ok,
+              CASE WHEN coalesce(json_valid(payload), false) THEN json_extract(payload, '{items_path}') END AS x
+            FROM (SELECT DISTINCT payload_id, request_date, http_status, payload FROM {table})))
+GROUP BY request_date
+"""
+
+
+PAYLOAD_QUALITY_REPORT_SQL = (
+    _health_sql("flight_payloads", "flight", "$.FlightStatusResource.Flights.Flight", True)
+    + " UNION ALL "
+    + _health_sql("weather_payloads", "weather", "$.forecast.forecastday[0].hour", False)
+)
+
+_FLIGHT_NODE = "json_extract(payload, '$.FlightStatusResource.Flights.Flight')"
+
+QUARANTINE_FLIGHT_PAYLOADS_SQL = f"""
+SELECT * FROM (
+  SELECT payload_id, CAST(NULL AS INTEGER) AS item_index,
+    CASE WHEN http_status <> 200 THEN 'http_error'
+         WHEN payload IS NULL OR trim(payload) = '' THEN 'empty_body'
+         WHEN NOT json_valid(payload) THEN 'bad_json'
+         WHEN {_FLIGHT_NODE} IS NULL OR json_type({_FLIGHT_NODE}) NOT IN ('ARRAY', 'OBJECT') THEN 'no_flights' END AS reason
+  FROM (SELECT DISTINCT payload_id, http_status, payload FROM flight_payloads))
+WHERE reason IS NOT NULL
+UNION ALL
+SELECT payload_id, item_index, 'bad_item' AS reason FROM ({FLIGHT_ITEMS_SQL})
+WHERE {_leaf('$.Departure.AirportCode')} IS NULL OR {_leaf('$.Arrival.AirportCode')} IS NULL
+   OR ({_LOCAL_SQL.format(c=_DEP_SCHED)}) IS NULL OR ({_LOCAL_SQL.format(c=_ARR_SCHED)}) IS NULL
+"""
