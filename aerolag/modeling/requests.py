@@ -10,6 +10,7 @@ from aerolag.functions.json import json_text, leaf, node, parse_body
 from aerolag.modeling.features import CALENDAR_NUMERICS, NUMERIC_FEATURES
 from aerolag.operators.flights import calendar_columns
 from aerolag.schemas import REQUEST_FLOAT_FIELDS, REQUEST_INT_FIELDS, REQUEST_STRING_FIELDS
+from aerolag.sources.tables import spread
 
 REQUEST_COLUMNS = (
     "DepartureAirport",
@@ -95,7 +96,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     extra fields are ignored. Everything is column expressions over one parse
     of the body."""
     v = parse_body("body")
-    parsed = requests.withColumn("_v", v)
+    parsed = spread(requests).withColumn("_v", v)
     is_obj = F.coalesce(json_text(F.col("_v")).startswith("{"), F.lit(False))
     errors, values = _field_checks(F.col("_v"))
     field_errors = F.array_sort(F.filter(F.array(*errors), lambda e: e.isNotNull()))

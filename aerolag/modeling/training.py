@@ -31,6 +31,7 @@ from aerolag.modeling.features import (
 from aerolag.modeling.metrics import regression_metrics
 from aerolag.operators.flights import history_rows
 from aerolag.session import path_exists
+from aerolag.sources.tables import spread
 
 FOREST_TYPE = "RandomForestRegressor"
 LINEAR_TYPE = "LinearRegression"
@@ -135,7 +136,7 @@ def train_and_save(
         raise FileExistsError(f"model {path} already exists")
 
     prep, data = prepared_rows(rows, categoricals, fit_on)
-    data = data.select("doc_id", LABEL, FEATURES, "is_test").persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data.select("doc_id", LABEL, FEATURES, "is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.filter(~F.col("is_test"))
         test = data.filter(F.col("is_test"))
@@ -195,7 +196,7 @@ def compare_depths(flights: DataFrame, depths: tuple[int, ...]) -> DataFrame:
     spark = flights.sparkSession
     rows = feature_rows(history_rows(flights), FOREST_CATEGORICALS)
     prep, data = prepared_rows(rows, FOREST_CATEGORICALS)
-    data = data.select("doc_id", LABEL, FEATURES, "is_test").persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data.select("doc_id", LABEL, FEATURES, "is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
         train = data.filter(~F.col("is_test"))

@@ -17,6 +17,7 @@ from aerolag.config import SOURCE_TAG
 from aerolag.functions.json import as_array, is_object, leaf, node, parse_body
 from aerolag.functions.times import parse_local, parse_reading_time, parse_utc, seconds_between
 from aerolag.schemas import FLIGHT_LIST_PATH, WEATHER_HOURS_PATH
+from aerolag.sources.tables import spread
 
 FLIGHT_PAGE_KEY = ("airport", "request_date", "page")
 WEATHER_DAY_KEY = ("airport", "request_date")
@@ -26,7 +27,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
     """Adds ``body`` (VARIANT, null for null/empty/invalid JSON) and ``counts``
     (status 200 with a valid JSON body)."""
     body = parse_body("payload")
-    return payloads.withColumn("body", body).withColumn(
+    return spread(payloads).withColumn("body", body).withColumn(
         "counts", (F.col("http_status") == 200) & F.col("body").isNotNull()
     )
 
@@ -77,7 +78,9 @@ def _explode_counting(payloads: DataFrame, key: tuple[str, ...], elements, index
     The body is parsed once, in the projection below the generator: the
     "counts" flag is produced by the generator itself, so the filter on it
     cannot be pushed beneath the parse and evaluate it a second time."""
-    parsed = payloads.select("payload_id", *key, "fetched_at", "http_status", parse_body("payload").alias("body"))
+    parsed = spread(payloads).select(
+        "payload_id", *key, "fetched_at", "http_status", parse_body("payload").alias("body")
+    )
     body = F.col("body")
     items = elements(body)
     counts = (F.col("http_status") == 200) & body.isNotNull()

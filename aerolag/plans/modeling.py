@@ -20,7 +20,7 @@ from aerolag.modeling.training import compare_depths, next_version, train_and_sa
 from aerolag.operators.flights import history_rows, holdout_rows, holdout_view, ntz_literal
 from aerolag.plans.common import derived_path
 from aerolag.plans.history import HISTORY_SQL, HOLDOUT_SQL
-from aerolag.session import list_children, path_exists, run_dir
+from aerolag.session import path_exists, run_dir
 from aerolag.sources import flight_history, model_runs, prediction_requests, publish_table
 
 # The route-mean baseline trains on history before this instant and is tested
@@ -63,11 +63,34 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.split_rows(_history_features(spark, data_dir)).select("doc_id", "is_test")
 
 
+def _promotions(spark: SparkSession, data_dir: str, kind: str) -> str:
+    return derived_path(spark, data_dir, f"promoted_{kind}_{__version__}")
+
+
+def promote(spark: SparkSession, data_dir: str, kind: str, model_path: str) -> None:
+    """Record a saved model as the one the scoring jobs of ``data_dir`` use."""
+    row = spark.createDataFrame([(model_path,)], "model_path string").withColumn("promoted_at", F.current_timestamp())
+    row.write.mode("append").parquet(_promotions(spark, data_dir, kind))
+
+
+def promoted_path(spark: SparkSession, data_dir: str, kind: str) -> str | None:
+    """Path of the most recently promoted, still existing model, if any."""
+    log = _promotions(spark, data_dir, kind)
+    if not path_exists(spark, log):
+        return None
+    latest = spark.read.parquet(log).orderBy(F.col("promoted_at").desc()).first()
+    if latest and path_exists(spark, f"{latest['model_path']}/metadata"):
+        return latest["model_path"]
+    return None
+
+
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate, save under the next free version and log the forest."""
+    """Train, evaluate, save under the next free version and log the forest;
+    the new version becomes the one the scoring jobs load."""
     trained = train_and_save(
         flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), "forest"
     )
+    promote(spark, data_dir, "forest", trained.path)
     return trained.metrics.select(
         "version", "model_type", "train_rows", "test_rows", "mean_squared_error", "mean_absolute_error", "r2_score"
     )
@@ -78,22 +101,22 @@ def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_and_save(
         flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), "linear"
     )
+    promote(spark, data_dir, "linear", trained.path)
     return trained.metrics.select(
         "run_id", "model_type", "test_rows", "mean_squared_error", "mean_absolute_error", "r2_score"
     )
 
 
 def served_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
-    """The model the scoring jobs use, trained once per input folder and
-    library version and loaded from its store afterwards."""
-    store = derived_path(spark, data_dir, f"served_{kind}_{__version__}")
-    sub = "models" if kind == "forest" else "runs"
-    saved = sorted(n for n in list_children(spark, f"{store}/{sub}") if not n.startswith("_") and "_" not in n)
-    if saved:
-        path = f"{store}/{sub}/{saved[0]}" + ("" if kind == "forest" else "/model")
-        if path_exists(spark, f"{path}/metadata"):
-            return PipelineModel.load(path)
-    return train_and_save(flight_history(spark, data_dir), model_runs(spark, data_dir), store, kind).model
+    """The model the scoring jobs use: the last one promoted by a training job
+    for this input folder, or, when none was trained yet, one trained now,
+    saved and promoted. It is loaded once per job."""
+    path = promoted_path(spark, data_dir, kind)
+    if path:
+        return PipelineModel.load(path)
+    trained = train_and_save(flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), kind)
+    promote(spark, data_dir, kind, trained.path)
+    return trained.model
 
 
 def _holdout_inputs(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -166,6 +189,28 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(coefficients(model), "feature string, coefficient double")
 
 
+def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model log, one row per run: runs logged twice count once, failed
+    runs (no metrics) are flagged, and runs are ranked by test MSE within their
+    model type (best first)."""
+    runs = model_runs(spark, data_dir).dropDuplicates(["run_id"])
+    failed = F.col("mean_squared_error").isNull()
+    by_type = Window.partitionBy("model_type").orderBy(
+        F.col("mean_squared_error").asc_nulls_last(), F.col("logged_at").asc(), F.col("run_id").asc()
+    )
+    return runs.select(
+        "run_id",
+        "version",
+        "model_type",
+        "logged_at",
+        "mean_squared_error",
+        "mean_absolute_error",
+        "r2_score",
+        failed.alias("failed"),
+        F.when(~failed, F.rank().over(by_type)).cast("int").alias("rank_in_type"),
+    )
+
+
 def route_baseline_metrics(flights: DataFrame) -> DataFrame:
     """Metrics of the route-mean stand-in predictor: history before
     ``BASELINE_TEST_START`` trains (mean label per route), the rest of the
@@ -209,6 +254,14 @@ SELECT count(*) AS test_rows, avg((p - y) * (p - y)) AS mean_squared_error, avg(
 FROM s
 """
 
+MODEL_RUN_REPORT_SQL = """
+SELECT run_id, version, model_type, logged_at, mean_squared_error, mean_absolute_error, r2_score,
+  mean_squared_error IS NULL AS failed,
+  CASE WHEN mean_squared_error IS NOT NULL THEN CAST(rank() OVER (PARTITION BY model_type
+    ORDER BY mean_squared_error ASC NULLS LAST, logged_at ASC, run_id ASC) AS INTEGER) END AS rank_in_type
+FROM (SELECT DISTINCT * FROM model_runs)
+"""
+
 BUILD_PREDICTION_REQUESTS_SQL = f"""
 SELECT doc_id, DepartureAirport, ArrivalAirport, DepartureCondition, ArrivalCondition,
   DepartureTempC, DepartureHumidity, DeparturePrecipMM, DepartureWindKPH, DepartureVisKM, DepartureGustKPH,

@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_DDL[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy narrow work (JSON parsing, model fitting and scoring)
+    at least one partition per core.
+
+    A large input already arrives in many file splits and is returned as is;
+    only an input with fewer partitions than the session's default
+    parallelism (a small table in one or two files) is redistributed, so the
+    extra shuffle only ever touches small data."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_history")
 

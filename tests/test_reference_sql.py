@@ -22,7 +22,7 @@ def _pairs():
                 continue
             job = name[: -len("_SQL")].lower()
             fn = getattr(mod, job, None)
-            if callable(fn):
+            if callable(fn) and getattr(fn, "__module__", None) == mod.__name__:
                 out.append((job, fn, getattr(mod, name)))
     return out
 
