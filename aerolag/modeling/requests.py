@@ -57,35 +57,43 @@ def build_requests(holdout_flat: DataFrame) -> DataFrame:
     )
 
 
-def _field_checks(v: Column) -> tuple[list[Column], list[Column]]:
-    """(error name or null per field, typed value per field) for one body."""
+def _j(name: str) -> str:
+    return f"_{name}__json"
+
+
+def _s(name: str) -> str:
+    return f"_{name}__text"
+
+
+def _field_checks() -> tuple[list[Column], list[Column]]:
+    """(error name or null per field, typed value per field), over the staged
+    per-field columns: the field's canonical JSON text and its text value."""
     errors, values = [], []
     for name in REQUEST_STRING_FIELDS:
-        x = node(v, f"$.{name}")
-        ok = json_text(x).startswith('"')
+        ok = F.col(_j(name)).startswith('"')
         errors.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)))
-        values.append(F.when(ok, leaf(x, "$", "string")).alias(name))
+        values.append(F.when(ok, F.col(_s(name))).alias(name))
     for name in REQUEST_FLOAT_FIELDS:
-        x = node(v, f"$.{name}")
-        t = json_text(x)
-        s = leaf(x, "$", "string")
+        t, s = F.col(_j(name)), F.col(_s(name))
         ok = t.rlike(_NUMBER_TEXT) | (t.startswith('"') & s.rlike(_DECIMAL_STRING))
         errors.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)))
         values.append(F.when(ok, F.trim(s).try_cast("double")).alias(name))
     for name in REQUEST_INT_FIELDS:
-        x = node(v, f"$.{name}")
-        t = json_text(x)
-        s = leaf(x, "$", "string")
+        t, s = F.col(_j(name)), F.col(_s(name))
         d = s.try_cast("double")
         whole_number = t.rlike(_NUMBER_TEXT) & (d == F.floor(d))
-        ok = whole_number | (t.startswith('"') & s.rlike(_INTEGER_STRING))
-        typed = F.when(whole_number, d.try_cast("int")).otherwise(F.trim(s).try_cast("int"))
-        ok = ok & typed.isNotNull()
-        errors.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)))
-        values.append(F.when(ok, typed).alias(name))
+        typed = F.when(whole_number, d.try_cast("int")).when(
+            t.startswith('"') & s.rlike(_INTEGER_STRING), F.trim(s).try_cast("int")
+        )
+        ok = typed.isNotNull()
+        errors.append(F.when(~ok, F.lit(name)))
+        values.append(typed.alias(name))
     return errors, values
 
 
+REQUEST_FIELDS = REQUEST_STRING_FIELDS + REQUEST_FLOAT_FIELDS + REQUEST_INT_FIELDS
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Per request: ``valid``, ``errors`` (failing field names, ascending;
     ['body'] when the body is not a JSON object) and the 22 typed fields.
@@ -93,15 +101,31 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     Strings must be JSON strings; floats JSON numbers or strings holding a
     decimal number; integers JSON integers, numbers with zero fraction or
     strings holding an integer. Absent and null fields fail. No range checks;
-    extra fields are ignored. Everything is column expressions over one parse
-    of the body."""
-    v = parse_body("body")
-    parsed = spread(requests).withColumn("_v", v)
-    is_obj = F.coalesce(json_text(F.col("_v")).startswith("{"), F.lit(False))
-    errors, values = _field_checks(F.col("_v"))
+    extra fields are ignored.
+
+    The body is parsed once; each field is then looked up once and its JSON
+    text and text value are staged as columns, so the checks are small
+    expressions over plain columns."""
+    parsed = spread(requests).select(
+        "request_id",
+        parse_body("body").alias("_v"),
+        F.col("body").rlike(r"^\s*\{").alias("_brace"),
+    )
+    nodes = parsed.select(
+        "request_id",
+        (F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))).alias("_object"),
+        *[node(F.col("_v"), f"$.{n}").alias(f"_{n}__node") for n in REQUEST_FIELDS],
+    )
+    staged = nodes.select(
+        "request_id",
+        "_object",
+        *[json_text(F.col(f"_{n}__node")).alias(_j(n)) for n in REQUEST_FIELDS],
+        *[leaf(F.col(f"_{n}__node"), "$", "string").alias(_s(n)) for n in REQUEST_FIELDS],
+    )
+    errors, values = _field_checks()
     field_errors = F.array_sort(F.filter(F.array(*errors), lambda e: e.isNotNull()))
-    all_errors = F.when(is_obj, field_errors).otherwise(F.array(F.lit("body")))
-    return parsed.select(
+    all_errors = F.when(F.col("_object"), field_errors).otherwise(F.array(F.lit("body")))
+    return staged.select(
         "request_id",
         (F.size(all_errors) == 0).alias("valid"),
         all_errors.alias("errors"),
@@ -110,15 +134,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_features(valid: DataFrame) -> DataFrame:
-    """Typed valid requests as model rows: the service counts Monday as 1, the
-    models as 0."""
+    """Typed valid requests as model rows: numerics as DOUBLE, and the day of
+    week shifted from the service's Monday = 1 to the models' Monday = 0."""
     cols = []
     for c in valid.columns:
+        col = F.col(c)
         if c.endswith("DayOfWeek"):
-            cols.append((F.col(c) - 1).alias(c))
-        else:
-            cols.append(F.col(c))
-    out = valid.select(*cols)
-    for c in NUMERIC_FEATURES:
-        out = out.withColumn(c, F.col(c).cast("double"))
-    return out
+            col = col - 1
+        if c in NUMERIC_FEATURES:
+            col = col.cast("double")
+        cols.append(col.alias(c))
+    return valid.select(*cols)

@@ -131,16 +131,20 @@ def _text(item: Column, path: str) -> Column:
     return leaf(item, path, "string")
 
 
-def flight_records(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flight_records(items: DataFrame, keep: tuple[str, ...] = (), formula: str = "reference") -> DataFrame:
     """Typed flight records from flight items.
 
     Each of the four times is the actual time when given, else the scheduled
-    one. Delays, in seconds, follow the project's definitions:
-    departure = scheduled - actual local departure (negative when late);
-    arrival = scheduled local arrival - effective local departure, i.e. two
-    different local clocks, roughly block time plus the zone offset (it is the
-    stored label, not a lateness). Each delay is 0 when its own actual local
-    time is absent, null when a needed time is missing or unparsable."""
+    one. With ``formula='reference'`` delays, in seconds, follow the project's
+    definitions: departure = scheduled - actual local departure (negative when
+    late); arrival = scheduled local arrival - effective local departure, i.e.
+    two different local clocks, roughly block time plus the zone offset (it is
+    the stored label, not a lateness). ``formula='actual'`` gives lateness
+    instead: actual - scheduled at each end, in that end's own clock. Either
+    way a delay is 0 when its own actual local time is absent, and null when a
+    needed time is missing or unparsable."""
+    if formula not in ("reference", "actual"):
+        raise ValueError("formula must be 'reference' or 'actual'")
     it = F.col("item")
     dep_sched_l = _text(it, "$.Departure.ScheduledTimeLocal.DateTime")
     dep_act_l = _text(it, "$.Departure.ActualTimeLocal.DateTime")
@@ -169,12 +173,14 @@ def flight_records(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     dep_eff = parse_local(F.coalesce(F.col("_dep_act"), F.col("_dep_sched")))
     arr_eff = parse_local(F.coalesce(F.col("_arr_act"), F.col("_arr_sched")))
-    dep_delay = F.when(
-        F.col("_dep_act").isNull(), F.lit(0.0)
-    ).otherwise(seconds_between(parse_local("_dep_act"), parse_local("_dep_sched")).cast("double"))
-    arr_delay = F.when(F.col("_arr_act").isNull(), F.lit(0.0)).otherwise(
-        seconds_between(dep_eff, parse_local("_arr_sched")).cast("double")
-    )
+    if formula == "reference":
+        dep_seconds = seconds_between(parse_local("_dep_act"), parse_local("_dep_sched"))
+        arr_seconds = seconds_between(dep_eff, parse_local("_arr_sched"))
+    else:
+        dep_seconds = seconds_between(parse_local("_dep_sched"), parse_local("_dep_act"))
+        arr_seconds = seconds_between(parse_local("_arr_sched"), parse_local("_arr_act"))
+    dep_delay = F.when(F.col("_dep_act").isNull(), F.lit(0.0)).otherwise(dep_seconds.cast("double"))
+    arr_delay = F.when(F.col("_arr_act").isNull(), F.lit(0.0)).otherwise(arr_seconds.cast("double"))
     return staged.select(
         "payload_id",
         "item_index",
@@ -193,11 +199,12 @@ def flight_records(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def flatten_flight_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_flight_payloads(payloads: DataFrame, keep: tuple[str, ...] = (), formula: str = "reference") -> DataFrame:
     """Landed flight-status responses to one typed record per flight item of
     the latest counting fetch of each page. ``keep`` carries extra payload
-    columns (e.g. ``fetched_at``) through."""
-    return flight_records(flight_items(payloads), keep)
+    columns (e.g. ``fetched_at``) through; ``formula`` selects the delay
+    definition (see :func:`flight_records`)."""
+    return flight_records(flight_items(payloads), keep, formula)
 
 
 def exploded_weather_readings(payloads: DataFrame) -> DataFrame:

@@ -203,6 +203,24 @@ def flights_from(history: DataFrame, airport: DataFrame) -> DataFrame:
     ).select("doc_id", "FlightNumber", "ArrivalAirport", "DepartureTimeLocal", F.col(DELAY).alias("delay_minutes"))
 
 
+def route_flights(flat: DataFrame, departure: str, arrival: str) -> DataFrame:
+    """Flights on one route (codes compared exactly)."""
+    return flat.filter((F.col("DepartureAirport") == departure) & (F.col("ArrivalAirport") == arrival))
+
+
+def flights_at(flat: DataFrame, day, time_text: str) -> DataFrame:
+    """Flights with this local departure date and 'HH:mm:ss' time of day."""
+    return flat.filter(
+        (local_date("DepartureTimeLocal") == F.lit(day)) & (time_of_day("DepartureTimeLocal") == F.lit(time_text))
+    )
+
+
+def preview(df: DataFrame, n: int, *order_by: str) -> DataFrame:
+    """The first ``n`` rows in the given order: a top-k (each task keeps only
+    its best ``n``), never a full sort."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def route_dates(holdout: DataFrame) -> DataFrame:
     return holdout.select("DepartureAirport", "ArrivalAirport", local_date("DepartureTimeLocal").alias("dep_date")).distinct()
 

@@ -70,15 +70,24 @@ def enrich_flights_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("dep_date")
 
 
-def ingest(flight_pl: DataFrame, weather_pl: DataFrame, table_path: str) -> DataFrame:
+def ingest(flight_pl: DataFrame, weather_pl: DataFrame, table_path: str, skip_existing: bool = False) -> DataFrame:
     """Load landed payloads into the enriched flight table at ``table_path``
     (appended, partitioned by ``dep_date``) and return the appended rows.
 
+    Appending the same landing twice stores its rows twice, as the project's
+    loader always did; ``skip_existing=True`` first removes the flights whose
+    (payload_id, item_index) the table already holds (an anti join).
+
     The batch is checkpointed to the shared checkpoint folder before it is
     written, so the write and the returned rows come from one computation and a
     lost executor only recomputes its own partitions. An empty batch writes
     nothing."""
-    batch = enriched_batch(flight_pl, weather_pl).checkpoint()
+    batch = enriched_batch(flight_pl, weather_pl)
+    spark = flight_pl.sparkSession
+    if skip_existing and path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).select("payload_id", "item_index")
+        batch = batch.join(stored, ["payload_id", "item_index"], "left_anti")
+    batch = batch.checkpoint()
     append_partitioned(batch, table_path)
     return batch
 

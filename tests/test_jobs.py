@@ -156,3 +156,25 @@ def test_approximate_quantiles_within_rank_error(spark, medium_dir):
 def test_approximate_distinct_never_above_rows(spark, small_dir):
     out = reports.approx_distinct_flights_per_day(spark, small_dir)
     assert out.filter(F.col("distinct_flights") > F.col("rows")).count() == 0
+
+
+def test_skip_existing_appends_only_new_flights(spark, small_dir, scratch):
+    table = f"{scratch}/flights"
+    fp, wp = flight_payloads(spark, small_dir), weather_payloads(spark, small_dir)
+    first = ingest.ingest(fp, wp, table).count()
+    assert ingest.ingest(fp, wp, table, skip_existing=True).count() == 0
+    assert spark.read.parquet(table).count() == first
+
+
+def test_airport_csv_keeps_tokens_and_file_order(spark, scratch):
+    from aerolag.operators.airports import clean_airports
+    from aerolag.sources.landing import read_airports_csv
+
+    path = f"{scratch}/airports.csv"
+    # A made-up airport list for the test.
+    with open(path, "w") as f:
+        f.write("IATA,Name\nNAN,Nan Field\nNA,Missing\n,Empty\n \t,Blank\nAAA,First\nAAA,Second\n")
+    rows = read_airports_csv(spark, path).orderBy("row_no").collect()
+    assert [r["row_no"] for r in rows] == list(range(6))
+    kept = [(r["IATA"], r["Name"]) for r in clean_airports(read_airports_csv(spark, path)).orderBy("row_no").collect()]
+    assert kept == [("NAN", "Nan Field"), ("AAA", "First"), ("AAA", "Second")]

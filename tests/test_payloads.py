@@ -151,3 +151,12 @@ def test_enrichment_keeps_duplicate_flights(spark):
     flights = _flights_at(spark, [t, t, t])
     readings = pops.weather_readings(_weather(spark, range(24)))
     assert enrich_flights(flights, readings).count() == 3
+
+
+def test_actual_delay_formula(spark):
+    items = [_item("2024-10-03T10:00", "2024-10-03T12:00", "2024-10-03T10:20", "2024-10-03T12:30")]
+    df = _flight_rows(spark, [(1, "AAA", dt.date(2024, 10, 3), 0, T0, 200, _payload(items))])
+    row = pops.flatten_flight_payloads(df, formula="actual").first()
+    assert (row["DepartureDelayDuration"], row["ArrivalDelayDuration"]) == (1200.0, 1800.0)
+    with pytest.raises(ValueError):
+        pops.flatten_flight_payloads(df, formula="other")
