@@ -2,15 +2,16 @@
 feed-health reports.
 
 Each body is parsed once into a VARIANT (``try_parse_json``), and every leaf
-is read with a declared type. The rule "only the latest fetch of a page
-counts" is applied after the narrow explode step, on compact rows keyed by
-page, with one shuffle on the page key; removing identical re-landed copies
-reuses that same partitioning, so it costs no second shuffle.
+is read with a declared type. The rule "only the latest counting fetch of a
+page counts" is a ``max_by`` aggregation per page, computed before anything
+is exploded: the partial aggregate keeps one candidate per page in every task,
+so re-landed copies and refetches collapse before the shuffle, and a page
+fetched a million times costs no more in the shuffle than one fetched once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.config import SOURCE_TAG
@@ -45,29 +46,21 @@ def weather_hours(body: Column) -> Column:
 
 
 def _latest_fetch(rows: DataFrame, key: tuple[str, ...], index_col: str) -> DataFrame:
-    """Keep rows of the latest counting fetch per ``key`` (ties to the larger
+    """Keep stored rows of the latest fetch per ``key`` (ties to the larger
     payload_id), drop the per-payload marker rows (null ``index_col``) and
     re-landed copies of the same (payload_id, index).
 
-    One shuffle on ``key`` and one sort by (payload_id, index) inside each
-    key serve both steps: the unbounded max picks the latest fetch, and a row
-    equal in (payload_id, index) to its predecessor is a re-landed copy."""
-    ordered = Window.partitionBy(*key).orderBy("payload_id", index_col)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    latest = F.max(F.struct("fetched_at", "payload_id")).over(whole)
-    previous = F.lag(F.struct("payload_id", index_col)).over(ordered)
-    current = F.struct("payload_id", index_col)
-    return (
-        rows.withColumn("_latest", latest)
-        .withColumn("_previous", previous)
-        .filter(
-            (F.col("_latest.fetched_at") == F.col("fetched_at"))
-            & (F.col("_latest.payload_id") == F.col("payload_id"))
-            & F.col(index_col).isNotNull()
-            & (F.col("_previous").isNull() | ~F.col("_previous").eqNullSafe(current))
-        )
-        .drop("_latest", "_previous")
+    The winning fetch per key is a partially aggregated max over compact
+    columns; the rows are then kept with a semi join (a hot key is split by
+    adaptive skew-join handling) and copies removed by a partially aggregated
+    de-duplication, so no key's rows are ever gathered into one task."""
+    winners = (
+        rows.groupBy(*key)
+        .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w"))
+        .select(*key, F.col("_w.fetched_at").alias("fetched_at"), F.col("_w.payload_id").alias("payload_id"))
     )
+    kept = rows.filter(F.col(index_col).isNotNull()).join(winners, [*key, "fetched_at", "payload_id"], "left_semi")
+    return kept.dropDuplicates(["payload_id", index_col])
 
 
 def _explode_counting(payloads: DataFrame, key: tuple[str, ...], elements, index_col: str, value_col: str) -> DataFrame:
@@ -114,6 +107,28 @@ def latest_fetch_rows(rows: DataFrame, key: tuple[str, ...] = FLIGHT_PAGE_KEY, i
     return _latest_fetch(rows, key, index_col)
 
 
+def latest_elements(payloads: DataFrame, key: tuple[str, ...], elements) -> DataFrame:
+    """One row per ``key`` value: ``payload_id``, ``fetched_at`` and
+    ``elements`` (the array ``elements(body)``) of the latest counting fetch,
+    ties to the larger payload_id. Keys without a counting fetch give no row.
+
+    Non-counting fetches are masked inside the aggregate (a null ordering is
+    never the maximum) rather than filtered before it, which keeps the body
+    parse at one evaluation per row."""
+    parsed = spread(payloads).select(
+        *key, "payload_id", "fetched_at", "http_status", parse_body("payload").alias("body")
+    )
+    counts = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    candidate = F.struct("payload_id", "fetched_at", elements(F.col("body")).alias("elements"))
+    winner = F.max_by(candidate, F.when(counts, F.struct("fetched_at", "payload_id")))
+    return (
+        parsed.groupBy(*key)
+        .agg(winner.alias("_w"))
+        .filter(F.col("_w").isNotNull())
+        .select(*key, "_w.payload_id", "_w.fetched_at", "_w.elements")
+    )
+
+
 def flight_items(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
     """One row per flight item of each counting payload: payload keys,
     ``item_index`` (0-based) and ``item`` (VARIANT).
@@ -121,10 +136,13 @@ def flight_items(payloads: DataFrame, latest_only: bool = True) -> DataFrame:
     With ``latest_only`` only the latest fetch of each (airport, request_date,
     page) contributes. A counting payload without items still decides which
     fetch is latest, so a refetch that lost its flights supersedes the old one."""
+    if latest_only:
+        latest = latest_elements(payloads, FLIGHT_PAGE_KEY, flight_list)
+        return latest.select(
+            "payload_id", *FLIGHT_PAGE_KEY, "fetched_at", F.posexplode("elements").alias("item_index", "item")
+        )
     exploded = exploded_flight_items(payloads)
-    if not latest_only:
-        return exploded.filter(F.col("item_index").isNotNull()).dropDuplicates(["payload_id", "item_index"])
-    return _latest_fetch(exploded, FLIGHT_PAGE_KEY, "item_index")
+    return exploded.filter(F.col("item_index").isNotNull()).dropDuplicates(["payload_id", "item_index"])
 
 
 def _text(item: Column, path: str) -> Column:
@@ -211,7 +229,10 @@ def exploded_weather_readings(payloads: DataFrame) -> DataFrame:
     """Typed hourly readings of every counting weather payload, plus one
     marker row (null ``hour_index``) for a counting payload without hours.
     Narrow: no shuffle."""
-    exploded = _explode_counting(payloads, WEATHER_DAY_KEY, weather_hours, "hour_index", "hour")
+    return _typed_readings(_explode_counting(payloads, WEATHER_DAY_KEY, weather_hours, "hour_index", "hour"))
+
+
+def _typed_readings(exploded: DataFrame) -> DataFrame:
     h = F.col("hour")
     return exploded.select(
         "airport",
@@ -236,9 +257,13 @@ def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame
     (airport, request_date): the latest counting fetch, ties to the larger
     payload_id. Condition text is kept exactly; a missing condition gives
     'N/A' and a null code. ``hour_index`` is the reading's list position."""
-    exploded = exploded_weather_readings(payloads)
     if latest_only:
-        return _latest_fetch(exploded, WEATHER_DAY_KEY, "hour_index")
+        latest = latest_elements(payloads, WEATHER_DAY_KEY, weather_hours)
+        exploded = latest.select(
+            "payload_id", *WEATHER_DAY_KEY, "fetched_at", F.posexplode("elements").alias("hour_index", "hour")
+        )
+        return _typed_readings(exploded)
+    exploded = exploded_weather_readings(payloads)
     return exploded.filter(F.col("hour_index").isNotNull()).dropDuplicates(["payload_id", "hour_index"])
 
 

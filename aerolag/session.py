@@ -18,13 +18,17 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "aerolag") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "aerolag", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution (runtime
     broadcast, partition coalescing, skew-join splitting), UTC session zone for
-    TIMESTAMP values, and no web UI."""
+    TIMESTAMP values, and no web UI. ``driver_memory`` applies when this call
+    starts the JVM (in local mode it is the executors' memory too)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
