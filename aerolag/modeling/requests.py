@@ -94,9 +94,11 @@ def _field_checks() -> tuple[list[Column], list[Column]]:
 REQUEST_FIELDS = REQUEST_STRING_FIELDS + REQUEST_FLOAT_FIELDS + REQUEST_INT_FIELDS
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per request: ``valid``, ``errors`` (failing field names, ascending;
-    ['body'] when the body is not a JSON object) and the 22 typed fields.
+    ['body'] when the body is not a JSON object), the 22 typed fields and any
+    ``keep`` columns of the request (e.g. the raw body for a quarantine table,
+    carried along instead of joined back).
 
     Strings must be JSON strings; floats JSON numbers or strings holding a
     decimal number; integers JSON integers, numbers with zero fraction or
@@ -106,18 +108,22 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The body is parsed once; each field is then looked up once and its JSON
     text and text value are staged as columns, so the checks are small
     expressions over plain columns."""
+    carried = [c for c in keep if c != "request_id"]
     parsed = spread(requests).select(
         "request_id",
+        *carried,
         parse_body("body").alias("_v"),
         F.col("body").rlike(r"^\s*\{").alias("_brace"),
     )
     nodes = parsed.select(
         "request_id",
+        *carried,
         (F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))).alias("_object"),
         *[node(F.col("_v"), f"$.{n}").alias(f"_{n}__node") for n in REQUEST_FIELDS],
     )
     staged = nodes.select(
         "request_id",
+        *carried,
         "_object",
         *[json_text(F.col(f"_{n}__node")).alias(_j(n)) for n in REQUEST_FIELDS],
         *[leaf(F.col(f"_{n}__node"), "$", "string").alias(_s(n)) for n in REQUEST_FIELDS],
@@ -130,6 +136,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         (F.size(all_errors) == 0).alias("valid"),
         all_errors.alias("errors"),
         *values,
+        *carried,
     )
 
 

@@ -39,11 +39,8 @@ def build_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation verdict per request; rejected requests, with their errors
     and body, are written to a quarantine table."""
-    requests = prediction_requests(spark, data_dir)
-    checked = validate_requests(requests)
-    rejected = checked.filter(~F.col("valid")).select("request_id", "errors").join(
-        requests.select("request_id", "received_at", "body"), "request_id"
-    )
+    checked = validate_requests(prediction_requests(spark, data_dir), keep=("received_at", "body"))
+    rejected = checked.filter(~F.col("valid")).select("request_id", "errors", "received_at", "body")
     publish_table(rejected, f"{run_dir(spark, 'quarantine')}/prediction_requests")
     return checked.select("request_id", "valid", "errors")
 
