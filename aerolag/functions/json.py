@@ -8,7 +8,6 @@ whole record, which a cast of the whole object to a struct would do.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def _col(c) -> Column:
@@ -43,23 +42,3 @@ def is_object(v) -> Column:
 def json_text(v) -> Column:
     """Canonical JSON text of a VARIANT ('"abc"' for a string, 'null' for null)."""
     return F.to_json(_col(v))
-
-
-def leaf_paths(schema: StructType, prefix: str = "$") -> list[tuple[str, str, DataType]]:
-    """Flatten a declared nested StructType into (column name, JSON path, type)
-    leaves. Column names join the nested field names with '_'."""
-    out: list[tuple[str, str, DataType]] = []
-
-    def walk(st: StructType, path: str, name: str) -> None:
-        for f in st.fields:
-            p = f"{path}.{f.name}"
-            n = f"{name}_{f.name}" if name else f.name
-            if isinstance(f.dataType, StructType):
-                walk(f.dataType, p, n)
-            elif isinstance(f.dataType, ArrayType):
-                raise ValueError("arrays are read with as_array, not as leaves")
-            else:
-                out.append((n, p, f.dataType))
-
-    walk(schema, prefix, "")
-    return out

@@ -9,7 +9,6 @@ does :func:`work_root` create a private folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,8 +93,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
-def local_scratch() -> str:
-    """A new private folder on this machine, for tests and local runs only."""
-    return tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
