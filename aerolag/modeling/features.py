@@ -122,36 +122,37 @@ def fit_preprocessing(rows: DataFrame, categoricals: tuple[str, ...] = FOREST_CA
         exprs.append(f"coalesce(CAST(`{c}` AS STRING), '{NULL_CATEGORY}') AS `{_category(c)}`")
     scaler = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
     staged = scaler.transform(rows)
-    indexers = [
-        StringIndexer(
-            inputCol=_category(c), outputCol=_index(c), stringOrderType="alphabetAsc", handleInvalid="keep"
-        ).fit(staged)
-        for c in categoricals
-    ]
+    # One indexer for all categoricals: the vocabularies are counted in a
+    # single pass over the rows.
+    indexer = StringIndexer(
+        inputCols=[_category(c) for c in categoricals],
+        outputCols=[_index(c) for c in categoricals],
+        stringOrderType="alphabetAsc",
+        handleInvalid="keep",
+    ).fit(staged)
     encoder = OneHotEncoder(
         inputCols=[_index(c) for c in categoricals],
         outputCols=[_onehot(c) for c in categoricals],
         dropLast=True,
         handleInvalid="keep",
     )
-    indexed = staged
-    for ix in indexers:
-        indexed = ix.transform(indexed)
-    encoder_model = encoder.fit(indexed)
+    encoder_model = encoder.fit(indexer.transform(staged))
     assembler = VectorAssembler(
         inputCols=[_scaled(c) for c in NUMERIC_FEATURES] + [_onehot(c) for c in categoricals],
         outputCol=FEATURES,
         handleInvalid="keep",
     )
-    return PipelineModel(stages=[scaler, *indexers, encoder_model, assembler])
+    return PipelineModel(stages=[scaler, indexer, encoder_model, assembler])
 
 
 def categorical_vocabulary(prep: PipelineModel) -> list[tuple[str, list[str]]]:
-    """(column, labels) of each fitted indexer, in feature order."""
+    """(column, labels) of each fitted categorical, in feature order."""
     out = []
     for st in prep.stages:
-        if hasattr(st, "labels") and hasattr(st, "getInputCol"):
-            out.append((st.getInputCol().removesuffix("__category"), list(st.labels)))
+        if hasattr(st, "labelsArray"):
+            cols = st.getInputCols() if st.isSet(st.inputCols) else [st.getInputCol()]
+            for col, labels in zip(cols, st.labelsArray):
+                out.append((col.removesuffix("__category"), list(labels)))
     return out
 
 
