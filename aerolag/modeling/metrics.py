@@ -1,4 +1,4 @@
-"""Regression metrics in minutes, as the delay models are judged."""
+"""Regression metrics in minutes, the units the delay models are evaluated in."""
 
 from __future__ import annotations
 
