@@ -269,3 +269,42 @@ SELECT doc_id, DepartureAirport, ArrivalAirport, DepartureCondition, ArrivalCond
   CAST(month(ArrivalTimeLocal) AS INTEGER) AS ArrivalMonth
 FROM ({HOLDOUT_SQL})
 """
+
+_WEATHER_NUMERICS_SQL = [
+    "DepartureTempC", "DepartureHumidity", "DeparturePrecipMM", "DepartureWindKPH", "DepartureVisKM",
+    "DepartureGustKPH", "ArrivalTempC", "ArrivalHumidity", "ArrivalPrecipMM", "ArrivalWindKPH",
+    "ArrivalVisKM", "ArrivalGustKPH",
+]
+_CALENDAR_SQL = [
+    ("DepartureHour", "hour(DepartureTimeLocal)"),
+    ("ArrivalHour", "hour(ArrivalTimeLocal)"),
+    ("DepartureDayOfWeek", "isodow(DepartureTimeLocal) - 1"),
+    ("ArrivalDayOfWeek", "isodow(ArrivalTimeLocal) - 1"),
+    ("DepartureMonth", "month(DepartureTimeLocal)"),
+    ("ArrivalMonth", "month(ArrivalTimeLocal)"),
+]
+
+
+def _feature_matrix_sql() -> str:
+    numerics = _WEATHER_NUMERICS_SQL + [name for name, _ in _CALENDAR_SQL]
+    cols = [f"CAST({c} AS DOUBLE) AS {c}" for c in _WEATHER_NUMERICS_SQL]
+    cols += [f"CAST({expr} AS DOUBLE) AS {name}" for name, expr in _CALENDAR_SQL]
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in numerics)
+    bounds = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in numerics)
+    parts = [
+        f"SELECT doc_id, '{c}' AS feature, (f.{c} - b.lo_{c}) / "
+        f"CASE WHEN b.hi_{c} > b.lo_{c} THEN b.hi_{c} - b.lo_{c} ELSE 1.0 END AS value FROM f, b"
+        for c in numerics
+    ]
+    parts += [
+        f"SELECT doc_id, '{c}_' || coalesce({c}, 'None') AS feature, 1.0 AS value FROM f"
+        for c in ("DepartureAirport", "ArrivalAirport", "DepartureCondition", "ArrivalCondition")
+    ]
+    return (
+        f"WITH f AS (SELECT * FROM (SELECT doc_id, {', '.join(cols)}, DepartureAirport, ArrivalAirport, "
+        f"DepartureCondition, ArrivalCondition FROM ({HISTORY_SQL})) WHERE {complete}), "
+        f"b AS (SELECT {bounds} FROM f) " + " UNION ALL ".join(parts)
+    )
+
+
+FEATURE_MATRIX_SQL = _feature_matrix_sql()

@@ -9,7 +9,7 @@ from aerolag.functions.times import parse_local
 from aerolag.operators import flights as fops
 from aerolag.operators import reports as ops
 from aerolag.operators.airports import airport_names
-from aerolag.plans.history import FLAT_FLIGHT_VIEW_SQL, HISTORY_SQL, HOLDOUT_SQL
+from aerolag.plans.history import FLAT_FLIGHT_VIEW_SQL, HISTORY_SQL, HOLDOUT_SQL, parse_local_sql
 from aerolag.sources import airports, flight_history
 
 
@@ -322,3 +322,29 @@ DELAY_HISTOGRAM_SQL = f"""
 SELECT CAST(floor(ArrivalDelayMinutes / 15) * 15 AS BIGINT) AS bucket_start, count(*) AS flights
 FROM ({HISTORY_SQL}) GROUP BY 1
 """
+
+
+def _comparison_sql() -> str:
+    holdout = (
+        "SELECT doc_id, DepartureWeather AS d, ArrivalWeather AS a FROM flight_history WHERE "
+        + parse_local_sql("DepartureTimeLocal")
+        + " >= TIMESTAMP '2024-09-27 00:00:00'"
+    )
+    parts = []
+    for measure, field in (
+        ("temp_c", "temp_c"),
+        ("humidity", "humidity"),
+        ("precip_mm", "precip_mm"),
+        ("wind_kph", "wind_kph"),
+        ("vis_km", "vis_km"),
+        ("gust_kph", "gust_kph"),
+        ("condition", "condition_text"),
+    ):
+        parts.append(
+            f"SELECT doc_id, '{measure}' AS measure, CAST(d.{field} AS VARCHAR) AS departure_value, "
+            f"CAST(a.{field} AS VARCHAR) AS arrival_value FROM h"
+        )
+    return f"WITH h AS ({holdout}) " + " UNION ALL ".join(parts)
+
+
+WEATHER_COMPARISON_SQL = _comparison_sql()
