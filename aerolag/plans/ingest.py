@@ -537,3 +537,32 @@ SELECT payload_id, item_index, 'bad_item' AS reason FROM ({FLIGHT_ITEMS_SQL})
 WHERE {_leaf('$.Departure.AirportCode')} IS NULL OR {_leaf('$.Arrival.AirportCode')} IS NULL
    OR ({_LOCAL_SQL.format(c=_DEP_SCHED)}) IS NULL OR ({_LOCAL_SQL.format(c=_ARR_SCHED)}) IS NULL
 """
+
+_KEY_SET = "FlightNumber IS NOT NULL AND DepartureAirport IS NOT NULL AND ArrivalAirport IS NOT NULL AND dep_date IS NOT NULL"
+
+MERGE_FLIGHT_BATCH_SQL = f"""
+WITH s AS (
+  SELECT FlightNumber, DepartureAirport, ArrivalAirport, CAST(DepartureTimeLocal AS DATE) AS dep_date,
+    doc_id, DepartureTimeLocal, ArrivalDelayDuration
+  FROM (SELECT doc_id, FlightNumber, DepartureAirport, ArrivalAirport, ArrivalDelayDuration,
+          {_LOCAL_SQL.format(c="DepartureTimeLocal")} AS DepartureTimeLocal FROM flight_history)),
+b AS (
+  SELECT f.*, p.fetched_at, CAST(f.DepartureTimeLocal AS DATE) AS dep_date
+  FROM ({FLATTEN_FLIGHT_PAYLOADS_SQL}) f
+  JOIN (SELECT DISTINCT payload_id, fetched_at FROM flight_payloads) p USING (payload_id)),
+win AS (
+  SELECT * FROM b WHERE {_KEY_SET}
+  QUALIFY row_number() OVER (PARTITION BY FlightNumber, DepartureAirport, ArrivalAirport, dep_date
+    ORDER BY fetched_at DESC, payload_id DESC, item_index DESC) = 1)
+SELECT FlightNumber, DepartureAirport, ArrivalAirport, dep_date, 'stored' AS origin, doc_id,
+  CAST(NULL AS BIGINT) AS payload_id, CAST(NULL AS INTEGER) AS item_index, DepartureTimeLocal, ArrivalDelayDuration
+FROM s WHERE NOT ({_KEY_SET}) OR NOT EXISTS (
+  SELECT 1 FROM win w WHERE w.FlightNumber = s.FlightNumber AND w.DepartureAirport = s.DepartureAirport
+    AND w.ArrivalAirport = s.ArrivalAirport AND w.dep_date = s.dep_date)
+UNION ALL
+SELECT FlightNumber, DepartureAirport, ArrivalAirport, dep_date, 'batch' AS origin, CAST(NULL AS VARCHAR) AS doc_id,
+  payload_id, item_index, DepartureTimeLocal, ArrivalDelayDuration FROM win
+UNION ALL
+SELECT FlightNumber, DepartureAirport, ArrivalAirport, dep_date, 'batch' AS origin, CAST(NULL AS VARCHAR) AS doc_id,
+  payload_id, item_index, DepartureTimeLocal, ArrivalDelayDuration FROM b WHERE NOT ({_KEY_SET})
+"""
