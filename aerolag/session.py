@@ -3,8 +3,8 @@
 Jobs that write (loads, exports, models, quarantine tables, streaming
 checkpoints) put their output under the folder named by the session's
 ``spark.checkpoint.dir`` setting, which on a cluster is shared storage every
-executor can reach. Only when that setting is absent (a local run or a test)
-does :func:`work_root` create a private folder and register it.
+executor can reach. Only in a local session without that setting does
+:func:`work_root` create a private folder.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "aerolag", driver_memory: str = "8g"
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "aerolag", driver_memory: str = "8g"
 ) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution (runtime
     broadcast, partition coalescing, skew-join splitting), UTC session zone for
-    TIMESTAMP values, and no web UI. ``driver_memory`` applies when this call
+    TIMESTAMP values, and no web UI. ``shuffle_partitions`` is left to Spark
+    unless given. ``driver_memory`` applies when this call
     starts the JVM (in local mode it is the executors' memory too)."""
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,18 +42,22 @@ def build_session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
+    """The shared folder for job output, the same on every call.
 
-    If the session names none, a fresh private folder is created and set as the
-    checkpoint directory, so that ``DataFrame.checkpoint`` works too."""
+    It is the session's ``spark.checkpoint.dir``, or else the checkpoint folder
+    the application has set. A local session that has neither gets a private
+    folder; on a cluster a missing setting is an error, because executors could
+    not see each other's files in a local one."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
+    context = spark.sparkContext
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="aerolag-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="aerolag-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
