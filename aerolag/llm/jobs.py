@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import quality, sampling, secrets, shards, simhash, token_files
+from aerolag.llm import pieces, quality, sampling, secrets, shards, simhash, token_files
 from aerolag.llm.common import read_corpus
 from aerolag.session import run_dir
 
@@ -49,3 +49,8 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document and whether it is kept."""
     return quality.classify(read_corpus(spark, data_dir))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best piece segmentations of every document."""
+    return pieces.encode_documents(read_corpus(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
