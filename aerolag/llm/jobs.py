@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import pieces, quality, sampling, secrets, shards, simhash, token_files
+from aerolag.llm import mixing, pieces, quality, sampling, secrets, shards, simhash, token_files
 from aerolag.llm.common import read_corpus
 from aerolag.session import run_dir
 
@@ -54,3 +54,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best piece segmentations of every document."""
     return pieces.encode_documents(read_corpus(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to enter the mixture and whether it does."""
+    mixed = mixing.mix(read_corpus(spark, data_dir))
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
