@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import mixing, pieces, quality, sampling, secrets, shards, simhash, token_files
+from aerolag.llm import mixing, pieces, quality, repeats, sampling, secrets, shards, simhash, token_files
 from aerolag.llm.common import read_corpus
 from aerolag.session import run_dir
 
@@ -60,3 +60,9 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to enter the mixture and whether it does."""
     mixed = mixing.mix(read_corpus(spark, data_dir))
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more
+    that occur earlier in the corpus."""
+    return repeats.remove_repeats(read_corpus(spark, data_dir))
