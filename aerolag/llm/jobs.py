@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import mixing, pieces, quality, repeats, sampling, secrets, shards, simhash, token_files
+from aerolag.llm import mixing, neighbours, pieces, quality, repeats, sampling, secrets, shards, simhash, token_files
 from aerolag.llm.common import read_corpus
 from aerolag.session import run_dir
 
@@ -66,3 +66,8 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more
     that occur earlier in the corpus."""
     return repeats.remove_repeats(read_corpus(spark, data_dir))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding."""
+    return neighbours.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
