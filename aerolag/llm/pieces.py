@@ -58,6 +58,12 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self.pieces = {p: (np.uint32(i).tobytes(), float(self.scores[i])) for p, i in self.ids.items()}
         self.known: dict[str, tuple[bytes, float]] = {}
+        # The same table for whole arrays: sorted hashes of pieces, their ids and scores.
+        names = sorted(self.ids, key=len)
+        keys = np.concatenate([self._hashes(_codes([n for n in names if len(n) == k]), k)[:, 0] for k in sorted({len(n) for n in names})])
+        order = np.argsort(keys)
+        self.keys, self.key_ids = keys[order], np.array([self.ids[n] for n in names], "<u4")[order]
+        self.key_scores = self.scores[self.key_ids]
 
     def _spell(self, character: str) -> tuple[bytes, float]:
         """A character in byte pieces."""
@@ -134,18 +140,75 @@ class PieceModel:
             path.append(ids)
         return b"".join(reversed(path)), first[size] - second[size]
 
+    @staticmethod
+    def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of all stretches of ``size`` characters in each row."""
+        out = np.full((len(codes), codes.shape[1] - size + 1), size, np.uint64)
+        for k in range(size):
+            out = (out ^ codes[:, k : k + out.shape[1]]) * np.uint64(0x9E3779B97F4A7C15)
+            out ^= out >> np.uint64(29)
+        return out
+
+    def _solve_equal(self, words: list[str]) -> list[tuple[bytes, float] | None]:
+        """What ``_solve`` gives, for many words of one length at once; None for
+        words with a character that has no piece."""
+        codes = _codes(words)
+        count, size = codes.shape
+        first, second = np.zeros((size + 1, count)), np.full((size + 1, count), -np.inf)
+        back, chosen = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), "<u4")
+        first[1:] = -np.inf
+        plain = np.ones(count, bool)
+        found = {}
+        for length in range(1, min(size, self.longest) + 1):
+            hashes = self._hashes(codes, length)
+            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+            held = self.keys[at] == hashes
+            found[length] = np.where(held, self.key_scores[at], -np.inf), self.key_ids[at]
+            if length == 1:
+                plain = held.all(1)
+        for end in range(1, size + 1):
+            for length in range(min(end, self.longest), 0, -1):
+                start = end - length
+                score, ids = (x[:, start] for x in found[length])
+                total, other = first[start] + score, second[start] + score
+                better = total > first[end]
+                second[end] = np.where(better, np.maximum(first[end], other), np.maximum(second[end], total))
+                first[end] = np.where(better, total, first[end])
+                back[end] = np.where(better, start, back[end])
+                chosen[end] = np.where(better, ids, chosen[end])
+        path, here, filled, rows = np.zeros((count, size), "<u4"), np.full(count, size), np.full(count, size), np.arange(count)
+        while len(rows):
+            filled[rows] -= 1
+            path[rows, filled[rows]] = chosen[here[rows], rows]
+            here[rows] = back[here[rows], rows]
+            rows = rows[here[rows] > 0]
+        data, width = path.tobytes(), 4 * size
+        gaps = (first[size] - np.maximum(second[size], -1e300)).tolist()
+        starts = (4 * filled).tolist()
+        return [(data[i * width + starts[i] : (i + 1) * width], gaps[i]) if ok else None for i, ok in enumerate(plain.tolist())]
+
+    def learn(self, words: set[str]) -> None:
+        """Solve words that are not known yet; short ones by length, together."""
+        if len(self.known) + len(words) > _WORDS_KEPT:
+            self.known.clear()
+        by_size: dict[int, list[str]] = {}
+        for word in words.difference(self.known):
+            by_size.setdefault(len(word) + 1, []).append(word)
+        for size, some in by_size.items():
+            for at in range(0, len(some), 20_000):
+                part = some[at : at + 20_000]
+                solved = self._solve_equal([" " + w for w in part]) if size <= 30 else [None] * len(part)
+                self.known.update((w, r or self._solve(" " + w)) for w, r in zip(part, solved, strict=True))
+
     def encode(self, text: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and the next ``n - 1``
         segmentations as edits of the best: ids removed and put in at places."""
         if not text:
             return np.zeros(0, np.int32), 0.0, []
         words = _split(text)
-        known = self.known
-        if len(known) > _WORDS_KEPT:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._solve(" " + word)
-        held = [known[w] for w in words]
+        if not self.known.keys() >= set(words):
+            self.learn(set(words))
+        held = [self.known[w] for w in words]
         ids = np.frombuffer(b"".join([h[0] for h in held]), "<u4").astype(np.int32)
         score = float(self.scores[ids].sum())
         # The n best of all use none but the n - 1 words with the least to lose.
@@ -184,6 +247,11 @@ def _split(text: str) -> list[str]:
     return joined
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """The code points of words of one length, a row for each."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
+
+
 @lru_cache(maxsize=1)
 def _model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
@@ -202,6 +270,7 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = BEST) -> DataFra
         model = _model(model_file)
         for batch in slices(batches, 2 << 20):
             texts = [t.replace("▁", " ") for t in batch.column("text").to_pylist()]
+            model.learn(set().union(*map(_split, texts)))
             found = [model.encode(t, n) for t in texts]
             exact = [model.decode(f[0]) == t for f, t in zip(found, batch.column("text").to_pylist(), strict=True)]
             counts = np.array([len(f[0]) for f in found], np.int32)
