@@ -31,7 +31,7 @@ TEST_SHARE = 0.2
 # Forest recipe of the served model.
 FOREST_TREES = 100
 FOREST_SEED = 42
-FOREST_DEPTH = 10
+FOREST_DEPTH = 6
 
 # Depth candidates compared by the depth-tuning job.
 DEPTH_CANDIDATES = (5, 10, 15, 20)

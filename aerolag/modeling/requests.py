@@ -82,11 +82,10 @@ def _field_checks() -> tuple[list[Column], list[Column]]:
         t, s = F.col(_j(name)), F.col(_s(name))
         d = s.try_cast("double")
         whole_number = t.rlike(_NUMBER_TEXT) & (d == F.floor(d))
-        typed = F.when(whole_number, d.try_cast("int")).when(
-            t.startswith('"') & s.rlike(_INTEGER_STRING), F.trim(s).try_cast("int")
-        )
-        ok = typed.isNotNull()
-        errors.append(F.when(~ok, F.lit(name)))
+        whole_text = t.startswith('"') & s.rlike(_INTEGER_STRING)
+        # The text decides, not the size of the number: there are no range checks.
+        typed = F.when(whole_number, d.try_cast("long")).when(whole_text, F.trim(s).try_cast("long"))
+        errors.append(F.when(~F.coalesce(whole_number | whole_text, F.lit(False)), F.lit(name)))
         values.append(typed.alias(name))
     return errors, values
 

@@ -61,12 +61,12 @@ class TrainedModel:
     test_rows: int
 
 
-def forest_estimator(max_depth: int = FOREST_DEPTH, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> RandomForestRegressor:
+def forest_estimator(
+    max_depth: int = FOREST_DEPTH, trees: int = FOREST_TREES, seed: int = FOREST_SEED, split_features: str = "all"
+) -> RandomForestRegressor:
     """The served recipe: 100 bootstrapped trees, seed 42.
 
-    Each split considers a random sqrt-sized subset of the ~1,200 one-hot and
-    numeric inputs: on this data it trains about five times faster than a
-    one-third subset and still clearly beats the mean predictor. Node ids are
+    Every split considers all inputs unless ``split_features`` says otherwise. Node ids are
     cached and checkpointed (to the session's checkpoint folder) so deep trees
     do not rebuild long lineages, and a larger aggregation buffer lets each
     pass over the data grow more nodes."""
@@ -76,7 +76,7 @@ def forest_estimator(max_depth: int = FOREST_DEPTH, trees: int = FOREST_TREES, s
         numTrees=trees,
         maxDepth=max_depth,
         seed=seed,
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy=split_features,
         maxMemoryInMB=512,
         cacheNodeIds=True,
         checkpointInterval=10,
@@ -99,6 +99,22 @@ def prepared_rows(rows: DataFrame, categoricals: tuple[str, ...], fit_on: str =
     return prep, prep.transform(split)
 
 
+def stored_runs(spark, store: str) -> DataFrame | None:
+    """The store's run log, or None before its first run."""
+    log = f"{store}/model_runs"
+    return spark.read.schema(RUN_LOG_DDL).parquet(log) if path_exists(spark, log) else None
+
+
+def load_model(spark, store: str, version: int | None = None, run_id: str | None = None) -> PipelineModel:
+    """A saved model by its version or by the run that trained it."""
+    runs = stored_runs(spark, store)
+    wanted = F.col("version") == version if run_id is None else F.col("run_id") == run_id
+    found = runs.filter(wanted).select("model_path").first() if runs is not None else None
+    if found is None:
+        raise LookupError(f"no model of version {version} or run {run_id} in {store}")
+    return PipelineModel.load(found["model_path"])
+
+
 def _log_run(spark, store: str, run: dict) -> None:
     """Append one run to the store's run log."""
     row = spark.createDataFrame([run], RUN_LOG_DDL).withColumn("logged_at", F.current_timestamp())
@@ -123,7 +139,9 @@ def train_and_save(
     if kind == "forest":
         rows = feature_rows(history_rows(flights), FOREST_CATEGORICALS)
         categoricals, estimator, digits, model_type = FOREST_CATEGORICALS, forest_estimator(max_depth), 2, FOREST_TYPE
-        version = next_version(runs).first()["next_version"]
+        stored = stored_runs(spark, store)
+        known = runs.select("version") if stored is None else runs.select("version").union(stored.select("version"))
+        version = next_version(known).first()["next_version"]
         path = f"{store}/models/{version}"
     elif kind == "linear":
         rows = feature_rows(flights, LINEAR_CATEGORICALS)
@@ -190,9 +208,11 @@ def train_and_save(
     return TrainedModel(saved, path, version, run_id, result, n_train, n_test)
 
 
-def compare_depths(flights: DataFrame, depths: tuple[int, ...]) -> DataFrame:
+def compare_depths(flights: DataFrame, depths: tuple[int, ...], split_features: str = "sqrt") -> DataFrame:
     """Train the forest recipe at each depth on one shared split and feature
-    table; one row per depth with unrounded test metrics."""
+    table; one row per depth with unrounded test metrics. By default a split
+    looks at a random subset of the inputs, which ranks depths in a fraction of
+    the time; ``split_features="all"`` is the served recipe."""
     spark = flights.sparkSession
     rows = feature_rows(history_rows(flights), FOREST_CATEGORICALS)
     prep, data = prepared_rows(rows, FOREST_CATEGORICALS)
@@ -202,7 +222,7 @@ def compare_depths(flights: DataFrame, depths: tuple[int, ...]) -> DataFrame:
         train = data.filter(~F.col("is_test"))
         test = data.filter(F.col("is_test"))
         for depth in depths:
-            fitted = forest_estimator(depth).fit(train)
+            fitted = forest_estimator(depth, split_features=split_features).fit(train)
             m = regression_metrics(fitted.transform(test), LABEL, "prediction").first()
             out.append((depth, m["test_rows"], m["mean_squared_error"], m["mean_absolute_error"], m["r2_score"]))
     finally:

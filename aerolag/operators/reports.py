@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from aerolag.functions.formats import double_text
 from aerolag.functions.times import local_date, time_of_day, wall_clock_seconds
 from aerolag.operators.flights import METRICS, SIDES, WEATHER_COLUMNS
-from aerolag.operators.joins import broadcast_if_small
 
 DELAY = "ArrivalDelayMinutes"
 
@@ -51,7 +50,7 @@ def avg_delay_by_airport(history: DataFrame, names: DataFrame, code_col: str) ->
     """Mean delay per airport code (``DepartureAirport`` or ``ArrivalAirport``),
     named after grouping; unknown codes get a null name."""
     grouped = _mean_delay_by(history, code_col, "airport")
-    lookup = broadcast_if_small(names.select(F.col("IATA").alias("airport"), F.col("Name").alias("name")))
+    lookup = names.select(F.col("IATA").alias("airport"), F.col("Name").alias("name"))
     return grouped.join(lookup, "airport", "left").select("airport", "name", "flights", "avg_delay_minutes")
 
 
@@ -163,7 +162,7 @@ def served_departure_airports(flights_split: DataFrame, names: DataFrame) -> Dat
         F.sum(F.when(F.col("split") == "history", 1).otherwise(0)).cast("long").alias("history_departures"),
         F.sum(F.when(F.col("split") == "holdout", 1).otherwise(0)).cast("long").alias("holdout_departures"),
     )
-    lookup = broadcast_if_small(names.select("IATA", "Name"))
+    lookup = names.select("IATA", "Name")
     return counts.join(lookup, "IATA", "inner").select("IATA", "Name", "history_departures", "holdout_departures")
 
 
@@ -173,7 +172,7 @@ def route_catalog(holdout: DataFrame, names: DataFrame) -> DataFrame:
     routes = holdout.groupBy(F.col("DepartureAirport").alias("origin"), F.col("ArrivalAirport").alias("destination")).agg(
         F.count(F.lit(1)).alias("flights"), F.min(d).alias("first_date"), F.max(d).alias("last_date")
     )
-    lookup = broadcast_if_small(names.select("IATA", "Name"))
+    lookup = names.select("IATA", "Name")
     o = lookup.select(F.col("IATA").alias("origin"), F.col("Name").alias("origin_name"))
     t = lookup.select(F.col("IATA").alias("destination"), F.col("Name").alias("destination_name"))
     return (
@@ -325,6 +324,26 @@ def condition_pair_delay(history: DataFrame) -> DataFrame:
     )
 
 
+def route_condition_delay(history: DataFrame) -> DataFrame:
+    """Mean delay of every route under each arrival condition, beside the mean
+    of all the route's flights (those without a condition included).
+
+    One grouping by route and condition feeds both: a route's mean comes from
+    the sums of its conditions, so flights are read and shuffled once."""
+    groups = history.groupBy("DepartureAirport", "ArrivalAirport", "ArrivalCondition").agg(
+        F.count(F.lit(1)).alias("flights"), F.count(DELAY).alias("delays"), F.sum(DELAY).alias("total")
+    )
+    route = Window.partitionBy("DepartureAirport", "ArrivalAirport")
+    return groups.select(
+        "DepartureAirport",
+        "ArrivalAirport",
+        "ArrivalCondition",
+        "flights",
+        (F.col("total") / F.col("delays")).alias("avg_delay_minutes"),
+        (F.sum("total").over(route) / F.sum("delays").over(route)).alias("route_avg_delay_minutes"),
+    ).filter(F.col("ArrivalCondition").isNotNull())
+
+
 def hourly_delay_profile(history: DataFrame) -> DataFrame:
     return history.groupBy(
         F.weekday("DepartureTimeLocal").alias("weekday"), F.hour("DepartureTimeLocal").alias("hour")

@@ -38,23 +38,17 @@ def flight_history_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.split_flights(flight_history(spark, data_dir))
 
 
-def export_flat_flights_to(flights: DataFrame, path: str, files_per_date: int = 4) -> DataFrame:
+def export_flat_flights_to(flights: DataFrame, path: str) -> DataFrame:
     """Write the flat view partitioned by local departure date, replacing any
     earlier export at ``path`` (a rerun gives the same table), and return the
     written table. Reports filtering on ``dep_date`` then read only the
     matching date folders.
 
-    Rows are clustered by date before the write so each date folder gets a few
-    files instead of one per task; a hash of ``doc_id`` spreads a busy date
-    over ``files_per_date`` writers so no single task receives a whole day."""
+    Rows are clustered by date before the write, so each date folder gets few
+    files; adaptive execution splits a date that is larger than one task's
+    share over as many writers as its size needs."""
     flat = ops.flat_flight_view(flights).withColumn("dep_date", local_date("DepartureTimeLocal"))
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(files_per_date))
-    (
-        flat.repartition("dep_date", spread)
-        .write.mode("overwrite")
-        .partitionBy("dep_date")
-        .parquet(path)
-    )
+    flat.hint("rebalance", "dep_date").write.mode("overwrite").partitionBy("dep_date").parquet(path)
     spark = flights.sparkSession
     return spark.read.schema(FLAT_VIEW_DDL).parquet(path)
 

@@ -60,6 +60,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.split_rows(_history_features(spark, data_dir)).select("doc_id", "is_test")
 
 
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where all models trained on an input folder and their run log are kept."""
+    return derived_path(spark, data_dir, "models")
+
+
 def _promotions(spark: SparkSession, data_dir: str, kind: str) -> str:
     return derived_path(spark, data_dir, f"promoted_{kind}_{__version__}")
 
@@ -85,7 +90,7 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate, save under the next free version and log the forest;
     the new version becomes the one the scoring jobs load."""
     trained = train_and_save(
-        flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), "forest"
+        flight_history(spark, data_dir), model_runs(spark, data_dir), model_store(spark, data_dir), "forest"
     )
     promote(spark, data_dir, "forest", trained.path)
     return trained.metrics.select(
@@ -96,7 +101,7 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and log the linear variant as a tracked run."""
     trained = train_and_save(
-        flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), "linear"
+        flight_history(spark, data_dir), model_runs(spark, data_dir), model_store(spark, data_dir), "linear"
     )
     promote(spark, data_dir, "linear", trained.path)
     return trained.metrics.select(
@@ -111,7 +116,7 @@ def served_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> Pi
     path = promoted_path(spark, data_dir, kind)
     if path:
         return PipelineModel.load(path)
-    trained = train_and_save(flight_history(spark, data_dir), model_runs(spark, data_dir), run_dir(spark, "models"), kind)
+    trained = train_and_save(flight_history(spark, data_dir), model_runs(spark, data_dir), model_store(spark, data_dir), kind)
     promote(spark, data_dir, kind, trained.path)
     return trained.model
 
@@ -151,6 +156,16 @@ def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(score(model, _holdout_inputs(spark, data_dir), ("doc_id", "ArrivalDelayDuration")))
 
 
+def forest_error_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of the served forest on holdout flights, in minutes,
+    for every departure airport."""
+    inputs = _holdout_inputs(spark, data_dir, keep=("DepartureAirport",))
+    scored = score(served_model(spark, data_dir), inputs, ("doc_id", "DepartureAirport", "ArrivalDelayDuration"))
+    error = F.abs(F.col("prediction_delay") - F.col("ArrivalDelayDuration")) / 60
+    scored = scored.filter(F.col("prediction_delay").isNotNull()).groupBy("DepartureAirport")
+    return scored.agg(F.count(F.lit(1)).alias("flights"), F.avg(error).alias("mae_minutes"))
+
+
 def delay_error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     model = served_model(spark, data_dir)
     scored = score(

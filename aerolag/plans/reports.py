@@ -109,6 +109,11 @@ def condition_pair_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.condition_pair_delay(_history(spark, data_dir))
 
 
+def route_condition_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which routes weather hurts most."""
+    return ops.route_condition_delay(_history(spark, data_dir))
+
+
 def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_delay_profile(_history(spark, data_dir))
 
@@ -298,6 +303,14 @@ SELECT DepartureCondition, ArrivalCondition, count(*) AS flights, avg(ArrivalDel
 FROM ({HISTORY_SQL}) WHERE DepartureCondition IS NOT NULL AND ArrivalCondition IS NOT NULL GROUP BY 1, 2
 """
 
+ROUTE_CONDITION_DELAY_SQL = f"""
+SELECT c.DepartureAirport, c.ArrivalAirport, c.ArrivalCondition, c.flights, c.avg_delay_minutes, r.route_avg_delay_minutes
+FROM (SELECT DepartureAirport, ArrivalAirport, ArrivalCondition, count(*) AS flights, avg(ArrivalDelayMinutes) AS avg_delay_minutes
+      FROM ({HISTORY_SQL}) WHERE ArrivalCondition IS NOT NULL GROUP BY 1, 2, 3) c
+JOIN (SELECT DepartureAirport, ArrivalAirport, avg(ArrivalDelayMinutes) AS route_avg_delay_minutes
+      FROM ({HISTORY_SQL}) GROUP BY 1, 2) r USING (DepartureAirport, ArrivalAirport)
+"""
+
 HOURLY_DELAY_PROFILE_SQL = f"""
 SELECT CAST(isodow(DepartureTimeLocal) - 1 AS INTEGER) AS weekday, CAST(hour(DepartureTimeLocal) AS INTEGER) AS hour,
   count(*) AS flights, avg(ArrivalDelayMinutes) AS avg_delay_minutes

@@ -15,10 +15,10 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "dep_date"
 
     Existing date partitions are never rewritten: new files are added beside
     the old ones (a late flight landing in an earlier day must not wipe that
-    day). An empty batch writes nothing and returns False."""
+    day). Rows are clustered by date first, so a load adds few files to each. An empty batch writes nothing and returns False."""
     if df.isEmpty():
         return False
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return True
 
 

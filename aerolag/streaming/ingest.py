@@ -69,7 +69,7 @@ def run_flight_ingest(
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every landed file not yet processed, then stop (a restart with
     the same checkpoint resumes where this run ended).
@@ -90,7 +90,7 @@ def run_flight_ingest(
 
     stream = (
         spark.readStream.schema(FLIGHT_PAYLOADS_DDL)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(landing_path)
     )
     query = (

@@ -29,16 +29,16 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
-def _flight_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int) -> DataFrame:
+def _flight_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None) -> DataFrame:
     return (
         spark.readStream.schema(FLIGHT_HISTORY_DDL)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(landing_path)
     )
 
 
 def run_delay_by_condition(
-    spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Running count and delay sum per exact arrival condition text of history
     flights. Each trigger rewrites the (small) complete result table."""
@@ -70,7 +70,7 @@ def read_delay_by_condition(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def run_departures_per_hour(
-    spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Departures per airport in hourly UTC windows. Each trigger emits only
     the groups it changed (update mode) into its own batch partition; the

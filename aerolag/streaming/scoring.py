@@ -25,7 +25,7 @@ def run_request_scoring(
     predictions_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Score every landed request file not yet processed, then stop."""
 
@@ -44,7 +44,7 @@ def run_request_scoring(
 
     stream = (
         spark.readStream.schema(PREDICTION_REQUESTS_DDL)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(landing_path)
     )
     query = (

@@ -67,7 +67,7 @@ def upsert_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> N
 
 
 def run_weather_upkeep(
-    spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Process every landed weather file not yet processed, then stop."""
 
@@ -76,7 +76,7 @@ def run_weather_upkeep(
 
     stream = (
         spark.readStream.schema(WEATHER_PAYLOADS_DDL)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
         .parquet(landing_path)
     )
     query = (

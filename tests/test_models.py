@@ -108,3 +108,39 @@ def test_null_numeric_scores_null(spark):
     model = PipelineModel(stages=[*prep.stages, forest])
     probe = rows.limit(2).withColumn("DepartureGustKPH", F.lit(None).cast("double"))
     assert [r["prediction_delay"] for r in score(model, probe, ("doc_id",)).collect()] == [None, None]
+
+
+def test_forest_considers_every_feature():
+    from aerolag.modeling.training import forest_estimator
+
+    forest = forest_estimator()
+    assert (forest.getFeatureSubsetStrategy(), forest.getNumTrees(), forest.getSeed()) == ("all", 100, 42)
+
+
+def test_models_share_one_store(spark, small_dir, monkeypatch, tmp_path):
+    """A second training takes the next version; both are in one log and load
+    by version or run id. Small trees stand in for the served recipe."""
+    from aerolag.modeling import training
+    from aerolag.sources import flight_history, model_runs
+
+    recipe = training.forest_estimator
+    monkeypatch.setattr(training, "forest_estimator", lambda depth: recipe(2, trees=3))
+    store = str(tmp_path / "store")
+    runs = [training.train_and_save(flight_history(spark, small_dir), model_runs(spark, small_dir), store) for _ in range(2)]
+    assert runs[1].version > runs[0].version
+    log = training.stored_runs(spark, store)
+    assert {r.run_id for r in log.collect()} == {r.run_id for r in runs}
+    by_version = training.load_model(spark, store, version=runs[0].version)
+    by_run = training.load_model(spark, store, run_id=runs[0].run_id)
+    assert by_version.stages[-1].toDebugString == by_run.stages[-1].toDebugString
+    with pytest.raises(LookupError):
+        training.load_model(spark, store, version=10_000)
+
+
+def test_route_means_by_hand(spark):
+    from aerolag.operators.reports import route_condition_delay
+
+    rows = [("A", "B", "Sunny", 10.0), ("A", "B", "Sunny", 20.0), ("A", "B", None, 60.0), ("A", "B", "Rain", 30.0), ("B", "A", None, 1.0)]
+    flights = spark.createDataFrame(rows, "DepartureAirport string, ArrivalAirport string, ArrivalCondition string, ArrivalDelayMinutes double")
+    found = {tuple(r) for r in route_condition_delay(flights).collect()}
+    assert found == {("A", "B", "Sunny", 2, 15.0, 30.0), ("A", "B", "Rain", 1, 30.0, 30.0)}

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolag.operators import payloads as pops
 from aerolag.operators.weather import enrich_flights
@@ -160,3 +161,14 @@ def test_actual_delay_formula(spark):
     assert (row["DepartureDelayDuration"], row["ArrivalDelayDuration"]) == (1200.0, 1800.0)
     with pytest.raises(ValueError):
         pops.flatten_flight_payloads(df, formula="other")
+
+
+def test_new_weather_is_used_in_the_same_session(spark, tmp_path):
+    """Readings that land after a first enrichment count in the next one."""
+    path = str(tmp_path / "readings")
+    flights = _flights_at(spark, [dt.datetime(2024, 10, 3, 10)]).withColumn("ArrivalAirport", F.lit("BBB"))
+    pops.weather_readings(_weather(spark, range(24), "AAA")).write.parquet(path)
+    first = enrich_flights(flights, spark.read.parquet(path)).first()
+    assert first.DepartureWeather is not None and first.ArrivalWeather is None
+    pops.weather_readings(_weather(spark, range(24), "BBB")).write.mode("append").parquet(path)
+    assert enrich_flights(flights, spark.read.parquet(path)).first().ArrivalWeather is not None
