@@ -206,9 +206,11 @@ class PieceModel:
         if not text:
             return np.zeros(0, np.int32), 0.0, []
         words = _split(text)
-        if not self.known.keys() >= set(words):
+        try:
+            held = list(map(self.known.__getitem__, words))
+        except KeyError:
             self.learn(set(words))
-        held = [self.known[w] for w in words]
+            held = list(map(self.known.__getitem__, words))
         ids = np.frombuffer(b"".join([h[0] for h in held]), "<u4").astype(np.int32)
         score = float(self.scores[ids].sum())
         # The n best of all use none but the n - 1 words with the least to lose.
