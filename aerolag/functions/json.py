@@ -6,17 +6,28 @@ declared type. Reading leaves one by one keeps a single odd leaf from nulling a
 whole record, which a cast of the whole object to a struct would do.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_END = "end of body"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_body(s) -> Column:
-    """Text to VARIANT; null for null, empty or invalid JSON."""
-    return F.try_parse_json(_col(s))
+    """Text to VARIANT; null for null, empty or invalid JSON.
+
+    Spark's parser stops after the first value, so the text is read as the first
+    item of an array that must go on with a known end: text after the value then
+    makes it invalid. An object may repeat a key; the last value counts. That is
+    a session setting, which this function turns on."""
+    SparkSession.active().conf.set(_ALLOW_REPEATED_KEYS, "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(s), F.lit(f',"{_END}"]')))
+    # An array of one item names the parsed value, so it is parsed only once.
+    return F.transform(F.array(pair), lambda v: F.when(leaf(v, "$[1]", "string") == _END, node(v, "$[0]")))[0]
 
 
 def leaf(v, path: str, type_name: str) -> Column:

@@ -293,8 +293,9 @@ def _is_empty_body(c: Column) -> Column:
 def payload_rejections(payloads: DataFrame) -> DataFrame:
     """Flight payloads that yield no usable flight, one row per distinct
     payload_id: 'http_error', 'empty_body', 'bad_json' or 'no_flights', the
-    first that applies. Fetches superseded by a later one are not rejections."""
-    parsed = _parsed(payloads.dropDuplicates(["payload_id"]))
+    first that applies. Fetches superseded by a later one are not rejections.
+    Copies are removed after the bodies are reduced to their reasons."""
+    parsed = _parsed(payloads)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(_is_empty_body(F.col("payload")), F.lit("empty_body"))
@@ -304,6 +305,7 @@ def payload_rejections(payloads: DataFrame) -> DataFrame:
     return (
         parsed.select("payload_id", F.lit(None).cast("int").alias("item_index"), reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
+        .dropDuplicates(["payload_id"])
     )
 
 
@@ -326,6 +328,60 @@ def quarantine_flight_payloads(payloads: DataFrame) -> DataFrame:
     return payload_rejections(payloads).unionByName(item_rejections(flight_items(payloads)))
 
 
+def fetch_states(payloads: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """What became of each request (``key``): ``good``, whether any response
+    counts, ``attempts``, the distinct payloads landed for it, and
+    ``last_status``, the HTTP status of the latest (ties to the larger id).
+
+    Bodies are reduced to one flag before anything is shuffled."""
+    tries = _parsed(payloads).select(*key, "payload_id", "fetched_at", "http_status", F.coalesce("counts", F.lit(False)).alias("good"))
+    return (
+        tries.distinct()
+        .groupBy(*key, "payload_id")
+        .agg(F.max("good").alias("good"), F.max(F.struct("fetched_at", "payload_id", "http_status")).alias("last"))
+        .groupBy(*key)
+        .agg(F.max("good").alias("good"), F.count(F.lit(1)).alias("attempts"), F.max("last").alias("last"))
+        .select(*key, "good", "attempts", F.col("last.http_status").alias("last_status"))
+    )
+
+
+def refetch_changes(payloads: DataFrame) -> DataFrame:
+    """Per airport-day with two or more counting weather responses: how many
+    hourly readings changed, came or went between the first and the latest.
+
+    Readings pair by time; null times are left out, and the first listed of an
+    hour counts. A response is folded into one set of distinct readings, which
+    tasks build in part, so copies of a response add nothing to the shuffle."""
+    values = F.struct("temp_c", "humidity", "precip_mm", "wind_kph", "condition_text", "condition_code", "vis_km", "gust_kph")
+    reading = F.when(F.col("time").isNotNull(), F.struct("time", "hour_index", values.alias("weather")))
+    fetches = (
+        exploded_weather_readings(payloads)
+        .groupBy(*WEATHER_DAY_KEY, "fetched_at", "payload_id")
+        .agg(F.sort_array(F.collect_set(reading)).alias("listed"))
+    )
+    # Sorted by time and place, an hour's first listed reading follows another time.
+    once = F.filter("listed", lambda r, i: ~F.get("listed", i - 1)["time"].eqNullSafe(r["time"]))
+    order = F.struct("fetched_at", "payload_id")
+    ends = (
+        fetches.withColumn("hours", once)
+        .groupBy(*WEATHER_DAY_KEY)
+        .agg(F.count(F.lit(1)).alias("fetches"), F.min_by("hours", order).alias("old"), F.max_by("hours", order).alias("new"))
+        .filter("fetches > 1")
+    )
+
+    def times(hours: str) -> Column:
+        return F.transform(hours, lambda r: r["time"])
+
+    changed = F.filter("new", lambda n: F.exists("old", lambda o: (o["time"] == n["time"]) & ~o["weather"].eqNullSafe(n["weather"])))
+    return ends.select(
+        *WEATHER_DAY_KEY,
+        "fetches",
+        F.size(changed).cast("long").alias("changed_hours"),
+        F.size(F.array_except(times("new"), times("old"))).cast("long").alias("added_hours"),
+        F.size(F.array_except(times("old"), times("new"))).cast("long").alias("dropped_hours"),
+    )
+
+
 def _count_if(c: Column) -> Column:
     return F.sum(F.when(c, 1).otherwise(0)).cast("long")
 
@@ -333,12 +389,17 @@ def _count_if(c: Column) -> Column:
 def feed_health(payloads: DataFrame, feed: str) -> DataFrame:
     """Daily counts of one landing feed ('flight' or 'weather'): payloads,
     HTTP errors, bad bodies, empty bodies, usable payloads and items (flights
-    or hours) delivered by usable payloads, refetches included."""
-    parsed = _parsed(payloads.dropDuplicates(["payload_id"]))
+    or hours) delivered by usable payloads, refetches included. Bodies are
+    reduced to an item count before copies are removed."""
     items = flight_list(F.col("body")) if feed == "flight" else weather_hours(F.col("body"))
-    n = F.coalesce(F.size(items), F.lit(0))
+    parsed = (
+        _parsed(payloads)
+        .select("payload_id", "request_date", "http_status", F.col("body").isNotNull().alias("valid"), F.size(items).alias("n"))
+        .dropDuplicates(["payload_id"])
+    )
+    n = F.greatest(F.coalesce("n", F.lit(0)), F.lit(0))
     http_error = F.col("http_status") != 200
-    bad_body = ~http_error & F.col("body").isNull()
+    bad_body = ~http_error & ~F.col("valid")
     empty = ~http_error & ~bad_body & (n == 0)
     usable = ~http_error & ~bad_body & ~empty
     return parsed.groupBy("request_date").agg(

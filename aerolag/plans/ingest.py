@@ -120,13 +120,15 @@ def record_loaded(payloads: DataFrame, ledger_path: str) -> None:
 
 def resume_ingest(flight_pl: DataFrame, weather_pl: DataFrame, table_path: str, ledger_path: str) -> DataFrame:
     """Restartable load: skip payloads the ledger lists as loaded, load the
-    rest, then record them. Landed fetches only ever arrive later than loaded
-    ones, so the latest-fetch rule applied to the new payloads alone picks the
-    same fetch as over the whole landing set."""
+    rest, then record them. A run that stopped between storing rows and
+    recording them left rows that the ledger does not know; those are found in
+    the table and not stored again. Landed fetches only ever arrive later than
+    loaded ones, so the latest-fetch rule applied to the new payloads alone
+    picks the same fetch as over the whole landing set."""
     spark = flight_pl.sparkSession
     loaded = read_ledger(spark, ledger_path).select("payload_id")
     pending = flight_pl.join(loaded, "payload_id", "left_anti")
-    appended = ingest(pending, weather_pl, table_path)
+    appended = ingest(pending, weather_pl, table_path, skip_existing=True)
     record_loaded(pending, ledger_path)
     return appended
 
@@ -142,6 +144,35 @@ def weather_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_keys(pops.flatten_flight_payloads(flight_payloads(spark, data_dir)))
 
 
+def pending_requests(flight_pl: DataFrame, weather_pl: DataFrame) -> DataFrame:
+    """What the loader must fetch next: flight pages whose every fetch failed,
+    and airport-days whose weather the landed flights need but never got."""
+    pages = pops.fetch_states(flight_pl, pops.FLIGHT_PAGE_KEY).filter(~F.col("good"))
+    days = pops.fetch_states(weather_pl, pops.WEATHER_DAY_KEY).withColumnRenamed("request_date", "day")
+    needed = request_keys(pops.flatten_flight_payloads(flight_pl))
+    missing = needed.join(days, ["airport", "day"], "left").filter(~F.coalesce("good", F.lit(False)))
+    return pages.select(
+        F.lit("flight").alias("feed"), "airport", F.col("request_date").alias("day"), "page", "attempts", "last_status"
+    ).unionByName(
+        missing.select(
+            F.lit("weather").alias("feed"),
+            "airport",
+            "day",
+            F.lit(None).cast("int").alias("page"),
+            F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+            "last_status",
+        )
+    )
+
+
+def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pending_requests(flight_payloads(spark, data_dir), weather_payloads(spark, data_dir))
+
+
+def weather_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pops.refetch_changes(weather_payloads(spark, data_dir))
+
+
 MERGE_COLUMNS = (
     "FlightNumber",
     "DepartureAirport",
@@ -457,6 +488,24 @@ SELECT DISTINCT airport, day FROM (
 WHERE airport IS NOT NULL AND day IS NOT NULL
 """
 
+PENDING_FETCHES_SQL = f"""
+WITH tries AS (
+  SELECT 'flight' AS feed, airport, request_date AS day, page, payload_id, fetched_at, http_status, payload FROM flight_payloads
+  UNION ALL
+  SELECT 'weather', airport, request_date, NULL, payload_id, fetched_at, http_status, payload FROM weather_payloads),
+states AS (
+  SELECT feed, airport, day, page, count(DISTINCT payload_id) AS attempts,
+    last(http_status ORDER BY fetched_at, payload_id) AS last_status,
+    bool_or(coalesce(http_status = 200 AND payload IS NOT NULL AND json_valid(payload), false)) AS good
+  FROM tries GROUP BY ALL)
+SELECT feed, airport, day, page, attempts, last_status FROM states WHERE feed = 'flight' AND NOT good
+UNION ALL
+SELECT 'weather', k.airport, k.day, NULL, coalesce(s.attempts, 0), s.last_status
+FROM ({WEATHER_REQUEST_KEYS_SQL}) k
+LEFT JOIN (SELECT * FROM states WHERE feed = 'weather') s ON s.airport = k.airport AND s.day = k.day
+WHERE NOT coalesce(s.good, false)
+"""
+
 CONDITION_CATALOG_SQL = f"""
 SELECT condition_code, condition_text, count(*) AS readings, count(DISTINCT airport) AS airports
 FROM ({FLATTEN_WEATHER_PAYLOADS_SQL}) GROUP BY 1, 2

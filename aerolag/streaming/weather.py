@@ -12,49 +12,41 @@ doubles anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators import payloads as pops
 from aerolag.schemas import WEATHER_PAYLOADS_DDL
 from aerolag.session import path_exists
 
-READING_TABLE_COLUMNS = (
-    "airport",
-    "time",
-    "temp_c",
-    "humidity",
-    "precip_mm",
-    "wind_kph",
-    "condition_text",
-    "condition_code",
-    "vis_km",
-    "gust_kph",
-    "payload_id",
-    "hour_index",
-    "fetched_at",
-    "request_date",
+READING_TABLE_DDL = (
+    "airport string, time timestamp_ntz, temp_c double, humidity int, precip_mm double, wind_kph double, "
+    "condition_text string, condition_code int, vis_km double, gust_kph double, "
+    "payload_id bigint, hour_index int, fetched_at timestamp, request_date date"
 )
+READING_TABLE_COLUMNS = tuple(field.split()[0] for field in READING_TABLE_DDL.split(", "))
 
 
 def upsert_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of landed weather payloads into the hourly table."""
+    """Merge one batch of landed weather payloads into the hourly table. A batch
+    of failed responses alone leaves a table without rows."""
     new = pops.exploded_weather_readings(batch.dropDuplicates(["payload_id"])).select(*READING_TABLE_COLUMNS)
     if path_exists(spark, table_path):
         dates = new.select("request_date").distinct()
-        old = spark.read.parquet(table_path).join(dates, "request_date", "left_semi").select(*READING_TABLE_COLUMNS)
+        old = spark.read.schema(READING_TABLE_DDL).parquet(table_path).join(dates, "request_date", "left_semi").select(*READING_TABLE_COLUMNS)
         merged_input = old.unionByName(new)
     else:
         merged_input = new
     # Keep the winning fetch of each airport-day, its marker row included, so
     # that an empty refetch still supersedes older readings next time.
-    latest = F.max(F.struct("fetched_at", "payload_id")).over(Window.partitionBy(*pops.WEATHER_DAY_KEY))
-    merged = (
-        merged_input.withColumn("_latest", latest)
-        .filter((F.col("_latest.fetched_at") == F.col("fetched_at")) & (F.col("_latest.payload_id") == F.col("payload_id")))
-        .drop("_latest")
-        .dropDuplicates(["payload_id", "hour_index"])
+    latest = (
+        merged_input.groupBy(F.col("airport").alias("_airport"), F.col("request_date").alias("_day"))
+        .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_fetch"))
     )
+    same_day = F.col("airport").eqNullSafe(F.col("_airport")) & F.col("request_date").eqNullSafe(F.col("_day"))
+    merged = merged_input.join(
+        latest, same_day & (F.struct("fetched_at", "payload_id") == F.col("_fetch")), "left_semi"
+    ).dropDuplicates(["payload_id", "hour_index"])
     # The merged rows replace the files they were read from: cut the lineage
     # first (a reliable checkpoint in the shared checkpoint folder).
     merged = merged.checkpoint()
@@ -91,7 +83,7 @@ def run_weather_upkeep(
 def read_weather_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The hourly weather table in the columns of the batch flattening."""
     return (
-        spark.read.parquet(table_path)
+        spark.read.schema(READING_TABLE_DDL).parquet(table_path)
         .filter(F.col("hour_index").isNotNull())
         .select(*pops.WEATHER_READING_COLUMNS)
     )

@@ -46,6 +46,13 @@ def test_resume_law(spark, medium_dir, scratch):
     assert again.count() == 0
 
 
+def test_resume_after_stop_before_ledger(spark, small_dir, scratch):
+    fp, wp = flight_payloads(spark, small_dir), weather_payloads(spark, small_dir)
+    stored = ingest.ingest(fp, wp, f"{scratch}/flights").count()
+    assert ingest.resume_ingest(fp, wp, f"{scratch}/flights", f"{scratch}/ledger").count() == 0
+    assert spark.read.parquet(f"{scratch}/flights").count() == stored
+
+
 def test_merge_is_idempotent_and_replaces_batch_keys(spark, small_dir):
     stored = fops.flat_flight_view(flight_history(spark, small_dir))
     batch = ingest.pops.flatten_flight_payloads(flight_payloads(spark, small_dir), keep=("fetched_at",))

@@ -9,9 +9,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from aerolag.functions.json import leaf, parse_body
 from aerolag.operators import payloads as pops
 from aerolag.operators.weather import enrich_flights
 from aerolag.schemas import FLIGHT_PAYLOADS_DDL, WEATHER_PAYLOADS_DDL
+from aerolag.streaming.weather import read_weather_table, upsert_readings
 
 T0 = dt.datetime(2024, 10, 3, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -172,3 +174,48 @@ def test_new_weather_is_used_in_the_same_session(spark, tmp_path):
     assert first.DepartureWeather is not None and first.ArrivalWeather is None
     pops.weather_readings(_weather(spark, range(24), "BBB")).write.mode("append").parquet(path)
     assert enrich_flights(flights, spark.read.parquet(path)).first().ArrivalWeather is not None
+
+
+def test_body_validity(spark):
+    """Text after the body makes it invalid; a repeated key does not."""
+    bodies = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}] x', '{"a":1,"a":2}', ' {"a":3}\n', "", " ", None, "{"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    parsed = rows.select("n", leaf(parse_body("body"), "$.a", "int").alias("a"), parse_body("body").isNotNull().alias("valid"))
+    found = {r["n"]: r["a"] for r in parsed.collect() if r["valid"]}
+    assert found == {4: 2, 5: 3}
+
+
+def _hours_body(hours):
+    return json.dumps({"forecast": {"forecastday": [{"hour": hours}]}})
+
+
+def test_refetch_changes(spark):
+    def hour(h, temp, **more):
+        return {"time": f"2024-10-03 {h:02}:00", "temp_c": temp, **more}
+
+    day, later = dt.date(2024, 10, 3), T0 + dt.timedelta(hours=1)
+    first = (1, "AAA", day, T0, 200, _hours_body([hour(0, 5), hour(1, 6), hour(1, 7), hour(2, 8), {"temp_c": 1}]))
+    rows = [
+        first,
+        first,
+        (2, "AAA", day, T0 + dt.timedelta(minutes=5), 200, _hours_body([])),
+        (3, "AAA", day, later, 200, _hours_body([hour(0, 5.0), hour(1, 7), hour(3, 9)])),
+        (4, "AAA", day, later + dt.timedelta(hours=1), 500, _hours_body([])),
+        (5, "BBB", day, T0, 200, _hours_body([hour(0, 5)])),
+        (5, "BBB", day, T0, 200, _hours_body([hour(0, 5)])),
+        (6, "CCC", day, T0, 200, _hours_body([hour(0, 5)])),
+        (7, "CCC", day, T0, 200, _hours_body([])),
+    ]
+    out = pops.refetch_changes(spark.createDataFrame(rows, WEATHER_PAYLOADS_DDL)).collect()
+    assert sorted(map(tuple, out)) == [("AAA", day, 3, 1, 1, 1), ("CCC", day, 2, 0, 0, 1)]
+
+
+def test_weather_table_starts_with_failed_responses(spark, scratch):
+    day = dt.date(2024, 10, 3)
+    batches = [
+        [(1, "AAA", day, T0, 500, None)],
+        [(2, "AAA", day, T0, 200, _hours_body([{"time": "2024-10-03 00:00", "temp_c": 5}]))],
+    ]
+    for rows in batches:
+        upsert_readings(spark, spark.createDataFrame(rows, WEATHER_PAYLOADS_DDL), f"{scratch}/hours")
+    assert [r["payload_id"] for r in read_weather_table(spark, f"{scratch}/hours").collect()] == [2]
