@@ -2,8 +2,9 @@
 
 Vectors of a label are split over overlapping clusters. Each cluster builds a
 graph in which every vector points to neighbours in different directions; lists
-of a vector from all its clusters are united. A search walks from the cluster's
-medoid to the query and then widens over everything within range.
+of a vector from all its clusters are united. Each vector is searched for in its
+nearest cluster, which others enter as their second or third: a search walks from
+the cluster's medoid to the query and then widens over everything within range.
 """
 
 from __future__ import annotations
@@ -73,61 +74,80 @@ def prune_graph(vectors: np.ndarray) -> list[np.ndarray]:
     return np.split(both % size, np.searchsorted(both // size, np.arange(1, size)))
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, radius: float, steps: int) -> np.ndarray:
-    """For each query vector's index, the likeness of all vectors its search has
-    met (-2 for others). It starts at the medoid, walks ``steps`` times to the
-    edges of the best vectors met, then on while any within ``radius`` is left."""
-    size, rows = len(vectors), np.arange(len(queries))[:, None]
-    seen = np.full((len(queries), size + 1), -2.0, np.float32)
-    todo = np.full((len(queries), size + 1), -2.0, np.float32)
+def range_search(
+    vectors: np.ndarray, starts: np.ndarray, targets: np.ndarray, queries: np.ndarray, radius: float, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the searches for some vectors (``queries``, by index) meet: the
+    query's place, the index of the vector met, and their likeness.
+
+    The edges of vector i are ``targets[starts[i] : starts[i + 1]]``. A search
+    starts at the medoid. Each step follows the edges of all new vectors within
+    ``radius`` and, while it comes nearer, of the ``width`` best. Its cost
+    follows the edges met, not the number of vectors."""
+    size, count = len(vectors), len(queries)
     medoid = int((vectors @ vectors.mean(0)).argmax())
-    seen[:, medoid] = todo[:, medoid] = vectors[queries] @ vectors[medoid]
-    live, step, width = np.arange(len(queries)), 0, min(4, size)
-    while len(live):
-        best = np.argpartition(-todo[live], width - 1, axis=1)[:, :width]
-        score = np.take_along_axis(todo[live], best, 1)
-        going = score > (-1.5 if step < steps else radius)
-        todo[live[:, None], best] = -2
-        near = np.where(going[:, :, None], edges[best], size).reshape(len(live), -1)
-        fresh = (near < size) & (seen[live[:, None], near] < -1.5)
-        at, column = np.nonzero(fresh)
-        node = near[at, column]
-        found = np.einsum("ij,ij->i", vectors[queries[live[at]]], vectors[node])
-        seen[live[at], node] = todo[live[at], node] = found
-        live, step = live[going.any(1)], step + 1
-    return seen[rows, np.arange(size)[None, :]]
-
-
-def search_cluster(ids: np.ndarray, vectors: np.ndarray, lists: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ids whose vectors have a cosine of ``threshold`` or more, as far
-    as the search finds them. Every twentieth vector is also compared with all;
-    if the search misses too many of those links, it takes more steps."""
+    owner, node = np.arange(count), np.full(count, medoid)
+    best = vectors[queries] @ vectors[medoid]
+    met = [(owner, node, best.copy())]
+    seen, turn = np.zeros(count * size, bool), np.empty(count * size, np.int32)
+    seen[owner * size + node] = True
+    step = 0
+    while len(owner):
+        degree = starts[node + 1] - starts[node]
+        edge = np.arange(degree.sum()) + np.repeat(starts[node] - np.cumsum(degree) + degree, degree)
+        pair = np.repeat(owner * size, degree) + targets[edge]
+        pair = pair[~seen[pair]]
+        seen[pair] = True
+        turn[pair] = np.arange(len(pair))  # of equal pairs one stays
+        pair = pair[turn[pair] == np.arange(len(pair))]
+        owner, node = np.divmod(pair, size)
+        score = np.einsum("ij,ij->i", vectors[queries[owner]], vectors[node])
+        met.append((owner, node, score))
+        order = np.lexsort((-score, owner))
+        owner, node, score = owner[order], node[order], score[order]
+        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        top = np.full(count, -2.0, np.float32)
+        top[owner[rank == 0]] = score[rank == 0]
+        walking = (top > best) | (step < width // 2)
+        best, step = np.maximum(best, top), step + 1
+        going = (score > radius) | (walking[owner] & (rank < width))
+        owner, node = owner[going], node[going]
+    return tuple(np.concatenate(x) for x in zip(*met, strict=True))
+
+
+def search_cluster(
+    ids: np.ndarray, home: np.ndarray, vectors: np.ndarray, lists: list[np.ndarray], threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids whose vectors have a cosine of ``threshold`` or more, one of
+    them at ``home`` in this cluster, as far as the search finds them. Every
+    twentieth of those at home is also compared with all; if the search misses
+    too many of these links, it widens."""
     order = np.argsort(ids)
-    ids, vectors = ids[order], vectors[order]
-    exact = _unit(vectors)
+    ids, exact = ids[order], _unit(vectors[order])
     light = exact.astype(np.float32)
-    place = [np.searchsorted(ids, x) for x in (lists[i] for i in order)]
-    place = [p[(p < len(ids))][ids[p[p < len(ids)]] == x[p < len(ids)]] for p, x in zip(place, (lists[i] for i in order), strict=True)]
-    edges = np.full((len(ids) + 1, max([1, *map(len, place)])), len(ids))
-    for row, held in enumerate(place):
-        edges[row, : len(held)] = held
-    audit = np.arange(0, len(ids), 20)
-    truth = exact[audit] @ exact.T >= threshold
-    steps = 12
-    while steps < len(ids):
-        met = range_search(light, edges, audit, threshold - SLACK, steps) > threshold - 1e-3
-        if (met & truth).sum() >= RECALL * truth.sum():
-            break
-        steps *= 2
-    left, right = [], []
-    for at in range(0, len(ids), 512):
-        queries = np.arange(at, min(at + 512, len(ids)))
-        a, b = np.nonzero(range_search(light, edges, queries, threshold - SLACK, steps) > threshold - 1e-3)
-        a = a + at
+    # Of the united lists, the neighbours that this cluster holds.
+    owner, listed = np.repeat(np.arange(len(ids)), [len(lists[i]) for i in order]), np.concatenate([lists[i] for i in order])
+    place = np.minimum(np.searchsorted(ids, listed), len(ids) - 1)
+    held = ids[place] == listed
+    starts, targets = np.searchsorted(owner[held], np.arange(len(ids) + 1)), place[held]
+    queries = np.flatnonzero(home[order])
+    block = max(1, min(512, (16 << 20) // len(ids)))
+
+    def links(some: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        a, b, score = range_search(light, starts, targets, some, threshold - SLACK, width)
+        near = score > threshold - 1e-3
+        a, b = some[a[near]], b[near]
         sure = (a != b) & (np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold)
-        left.append(ids[a[sure]])
-        right.append(ids[b[sure]])
-    return np.concatenate(left), np.concatenate(right)
+        return a[sure], b[sure]
+
+    width = 4
+    audit = [queries[::20][at : at + block] for at in range(0, len(queries[::20]), block)]
+    true = sum(int((exact[some] @ exact.T >= threshold).sum() - len(some)) for some in audit)
+    while width < len(ids) and sum(len(links(some, width)[0]) for some in audit) < RECALL * true:
+        width *= 2
+    found = [links(queries[at : at + block], width) for at in range(0, len(queries), block)]
+    none = np.zeros(0, np.int64)
+    return ids[np.concatenate([none, *[f[0] for f in found]])], ids[np.concatenate([none, *[f[1] for f in found]])]
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -152,9 +172,9 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             for space, rows in batch.groupby("space"):
                 near = np.argsort(-(_unit(_matrix(rows.embedding)) @ centres[space].T), axis=1)[:, :OVERLAP]
                 for k in range(near.shape[1]):
-                    yield rows.assign(cluster=near[:, k])
+                    yield rows.assign(cluster=near[:, k], home=k == 0)
 
-    schema = "vec_id long, space string, embedding array<float>, cluster int"
+    schema = "vec_id long, space string, embedding array<float>, cluster int, home boolean"
     clusters = vectors.select("vec_id", "space", "embedding").mapInPandas(assign, schema).checkpoint()
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -164,7 +184,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         lists = [np.unique(np.asarray(x, np.int64)) for x in rows.near]
-        src, dst = search_cluster(rows.vec_id.to_numpy(), _matrix(rows.embedding), lists, threshold)
+        src, dst = search_cluster(rows.vec_id.to_numpy(), rows.home.to_numpy(bool), _matrix(rows.embedding), lists, threshold)
         return pd.DataFrame({"src": src, "dst": dst})
 
     lists = clusters.groupBy("space", "cluster").applyInPandas(build, "vec_id long, near array<long>")
