@@ -2,9 +2,11 @@
 
 Vectors of a label are split over overlapping clusters. Each cluster builds a
 graph in which every vector points to neighbours in different directions; lists
-of a vector from all its clusters are united. Each vector is searched for in its
-nearest cluster, which others enter as their second or third: a search walks from
-the cluster's medoid to the query and then widens over everything within range.
+of a vector from all its clusters are united. A search starts in the nearest
+cluster: it walks from the medoid to the query and then widens over everything
+within range. Where that belongs to other clusters, the search goes on in them,
+round by round, until it meets no new cluster. Some vectors of each label are also
+compared with all others; if searches miss too many links, they start more widely.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ CLUSTER, OVERLAP, FIT_ROWS = 1000, 3, 5000
 #: Candidates and edges of a vector; how much nearer a kept neighbour must be
 #: for a candidate to be left out.
 CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
-#: Searches look this much below the threshold; a cluster's audited recall.
-SLACK, RECALL = 0.06, 0.99
+#: Searches look this much below the threshold; the audited recall, and the
+#: vectors of each label that are compared with all others for it.
+SLACK, RECALL, AUDITED = 0.06, 0.99, 100
+#: Searches of a cluster that one task runs.
+SEARCHES = 8000
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -77,8 +82,8 @@ def prune_graph(vectors: np.ndarray) -> list[np.ndarray]:
 def range_search(
     vectors: np.ndarray, starts: np.ndarray, targets: np.ndarray, queries: np.ndarray, radius: float, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the searches for some vectors (``queries``, by index) meet: the
-    query's place, the index of the vector met, and their likeness.
+    """What the searches for some vectors (``queries``) meet: the query's
+    place, the index of the vector met, and their likeness.
 
     The edges of vector i are ``targets[starts[i] : starts[i + 1]]``. A search
     starts at the medoid. Each step follows the edges of all new vectors within
@@ -87,7 +92,7 @@ def range_search(
     size, count = len(vectors), len(queries)
     medoid = int((vectors @ vectors.mean(0)).argmax())
     owner, node = np.arange(count), np.full(count, medoid)
-    best = vectors[queries] @ vectors[medoid]
+    best = queries @ vectors[medoid]
     met = [(owner, node, best.copy())]
     seen, turn = np.zeros(count * size, bool), np.empty(count * size, np.int32)
     seen[owner * size + node] = True
@@ -101,7 +106,7 @@ def range_search(
         turn[pair] = np.arange(len(pair))  # of equal pairs one stays
         pair = pair[turn[pair] == np.arange(len(pair))]
         owner, node = np.divmod(pair, size)
-        score = np.einsum("ij,ij->i", vectors[queries[owner]], vectors[node])
+        score = np.einsum("ij,ij->i", queries[owner], vectors[node])
         met.append((owner, node, score))
         order = np.lexsort((-score, owner))
         owner, node, score = owner[order], node[order], score[order]
@@ -116,38 +121,41 @@ def range_search(
 
 
 def search_cluster(
-    ids: np.ndarray, home: np.ndarray, vectors: np.ndarray, lists: list[np.ndarray], threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ids whose vectors have a cosine of ``threshold`` or more, one of
-    them at ``home`` in this cluster, as far as the search finds them. Every
-    twentieth of those at home is also compared with all; if the search misses
-    too many of these links, it widens."""
+    ids: np.ndarray, home: np.ndarray, vectors: np.ndarray, lists: list[np.ndarray], asked: np.ndarray, queries: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of an ``asked`` id and one of this cluster whose vectors have a
+    cosine of ``threshold`` or more, as far as the search finds them; and pairs
+    of an asked id and a cluster that is ``home`` to a vector within range.
+    Every twentieth query is also compared with all; if the search misses too
+    many of these links, it widens."""
     order = np.argsort(ids)
-    ids, exact = ids[order], _unit(vectors[order])
-    light = exact.astype(np.float32)
+    ids, home, exact, sought = ids[order], home[order], _unit(vectors[order]), _unit(queries)
+    light, light_sought = exact.astype(np.float32), sought.astype(np.float32)
     # Of the united lists, the neighbours that this cluster holds.
     owner, listed = np.repeat(np.arange(len(ids)), [len(lists[i]) for i in order]), np.concatenate([lists[i] for i in order])
     place = np.minimum(np.searchsorted(ids, listed), len(ids) - 1)
     held = ids[place] == listed
     starts, targets = np.searchsorted(owner[held], np.arange(len(ids) + 1)), place[held]
-    queries = np.flatnonzero(home[order])
     block = max(1, min(512, (16 << 20) // len(ids)))
 
-    def links(some: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        a, b, score = range_search(light, starts, targets, some, threshold - SLACK, width)
+    def links(some: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        a, b, score = range_search(light, starts, targets, light_sought[some], threshold - SLACK, width)
+        a, within = some[a], score > threshold - SLACK
+        ahead = np.unique(np.stack([a[within], home[b[within]]]), axis=1)
         near = score > threshold - 1e-3
-        a, b = some[a[near]], b[near]
-        sure = (a != b) & (np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold)
-        return a[sure], b[sure]
+        a, b = a[near], b[near]
+        sure = (asked[a] != ids[b]) & (np.einsum("ij,ij->i", sought[a], exact[b]) >= threshold)
+        return a[sure], b[sure], ahead
 
-    width = 4
-    audit = [queries[::20][at : at + block] for at in range(0, len(queries[::20]), block)]
-    true = sum(int((exact[some] @ exact.T >= threshold).sum() - len(some)) for some in audit)
+    width, every = 4, np.arange(len(asked))
+    audit = [every[::20][at : at + block] for at in range(0, len(every[::20]), block)]
+    true = sum(int(((sought[some] @ exact.T >= threshold) & (asked[some, None] != ids)).sum()) for some in audit)
     while width < len(ids) and sum(len(links(some, width)[0]) for some in audit) < RECALL * true:
         width *= 2
-    found = [links(queries[at : at + block], width) for at in range(0, len(queries), block)]
-    none = np.zeros(0, np.int64)
-    return ids[np.concatenate([none, *[f[0] for f in found]])], ids[np.concatenate([none, *[f[1] for f in found]])]
+    found = [links(every[at : at + block], width) for at in range(0, len(every), block)]
+    src, dst = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    ahead = np.concatenate([f[2] for f in found], axis=1)
+    return asked[src], ids[dst], asked[ahead[0]], ahead[1]
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -160,37 +168,83 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     compared and none is stored twice.
 
     Centres are fitted on a bounded sample of each space, but every vector is
-    indexed. A cluster is searched in one task; its size follows ``CLUSTER``
-    unless very many different vectors lie in one narrow direction."""
+    indexed. A cluster is indexed in one task; its size follows ``CLUSTER``
+    unless very many different vectors lie in one narrow direction. Its
+    searches are dealt to as many tasks as they need."""
     sizes = {r.space: r.n for r in vectors.groupBy("space").agg(F.count(F.lit(1)).alias("n")).collect()}
     draw = F.row_number().over(Window.partitionBy("space").orderBy(F.xxhash64("vec_id")))
-    sample = vectors.withColumn("draw", draw).filter(F.col("draw") <= FIT_ROWS).select("space", "embedding").toPandas()
+    sample = vectors.withColumn("draw", draw).filter(F.col("draw") <= FIT_ROWS).select("space", "vec_id", "embedding", "draw").toPandas()
     centres = {s: fit_centres(_unit(_matrix(g.embedding)), 1 + sizes[s] // CLUSTER) for s, g in sample.groupby("space")}
+    audited = {s: (g.vec_id.to_numpy(), _unit(_matrix(g.embedding))) for s, g in sample[sample.draw <= AUDITED].groupby("space")}
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, rows in batch.groupby("space"):
-                near = np.argsort(-(_unit(_matrix(rows.embedding)) @ centres[space].T), axis=1)[:, :OVERLAP]
-                for k in range(near.shape[1]):
-                    yield rows.assign(cluster=near[:, k], home=k == 0)
+    def assign(count: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for space, rows in batch.groupby("space"):
+                    near = np.argsort(-(_unit(_matrix(rows.embedding)) @ centres[space].T), axis=1)[:, :count]
+                    for k in range(near.shape[1]):
+                        yield rows.assign(cluster=near[:, k], home=near[:, 0])
+
+        return run
 
-    schema = "vec_id long, space string, embedding array<float>, cluster int, home boolean"
-    clusters = vectors.select("vec_id", "space", "embedding").mapInPandas(assign, schema).checkpoint()
+    schema = "vec_id long, space string, embedding array<float>, cluster int, home int"
+    vectors = vectors.select("vec_id", "space", "embedding")
+    clusters = vectors.mapInPandas(assign(OVERLAP), schema).checkpoint()
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows.vec_id.to_numpy()
         lists = prune_graph(_unit(_matrix(rows.embedding)).astype(np.float32)) if len(ids) > 1 else [np.zeros(0, np.int64)]
         return pd.DataFrame({"vec_id": ids, "near": [ids[p] for p in lists]})
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
+    def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked) or not len(rows):
+            return pd.DataFrame({"src": [], "dst": [], "ahead": []})
         lists = [np.unique(np.asarray(x, np.int64)) for x in rows.near]
-        src, dst = search_cluster(rows.vec_id.to_numpy(), rows.home.to_numpy(bool), _matrix(rows.embedding), lists, threshold)
-        return pd.DataFrame({"src": src, "dst": dst})
+        held = rows.vec_id.to_numpy(), rows.home.to_numpy(), _matrix(rows.embedding), lists
+        src, dst, seeker, ahead = search_cluster(*held, asked.vec_id.to_numpy(), _matrix(asked.embedding), threshold)
+        links = pd.DataFrame({"src": src, "dst": dst, "ahead": np.full(len(src), -1)})
+        return pd.concat([links, pd.DataFrame({"src": seeker, "dst": np.full(len(seeker), -1), "ahead": ahead})])
+
+    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for space, rows in batch.groupby("space"):
+                ids, some = audited[space]
+                near = (some @ _unit(_matrix(rows.embedding)).T >= threshold) & (ids[:, None] != rows.vec_id.to_numpy())
+                yield pd.DataFrame({"space": [space], "n": [int(near.sum())]})
 
     lists = clusters.groupBy("space", "cluster").applyInPandas(build, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.flatten(F.collect_list("near")).alias("near"))
-    found = clusters.join(united, "vec_id").groupBy("space", "cluster").applyInPandas(search, "src long, dst long")
-    return found.union(found.select("dst", "src")).distinct()
+    index = clusters.join(united, "vec_id").checkpoint()
+    true = {r.space: r.n for r in vectors.mapInPandas(count_all, "space string, n long").groupBy("space").agg(F.sum("n").alias("n")).collect()}
+    tested = vectors.sparkSession.createDataFrame([(int(i), s) for s, (ids, _) in audited.items() for i in ids], "src long, space string")
+
+    asked = clusters.filter("cluster = home").select("vec_id", "space", "embedding", "cluster")
+    done, links, starts = asked.select("vec_id", "cluster"), None, 1
+    while True:
+        while not asked.isEmpty():
+            tasks = asked.groupBy("space", "cluster").agg((1 + F.floor(F.count(F.lit(1)) / SEARCHES)).cast("int").alias("tasks"))
+            dealt = asked.join(tasks, ["space", "cluster"]).withColumn("task", F.pmod(F.xxhash64("vec_id"), "tasks").cast("int"))
+            copies = index.join(tasks, ["space", "cluster"]).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+            dealt, copies = dealt.toDF(*dealt.columns), copies.toDF(*copies.columns)
+            by = "space", "cluster", "task"
+            found = dealt.groupBy(*by).cogroup(copies.groupBy(*by)).applyInPandas(search, "src long, dst long, ahead int").checkpoint()
+            new = found.filter("ahead < 0").select("src", "dst")
+            links = new if links is None else links.union(new)
+            ahead = found.filter("ahead >= 0").select(F.col("src").alias("vec_id"), F.col("ahead").alias("cluster")).distinct()
+            ahead = ahead.join(done, ["vec_id", "cluster"], "left_anti")
+            asked = ahead.join(vectors, "vec_id").select("vec_id", "space", "embedding", "cluster").checkpoint()
+            done = done.union(asked.select("vec_id", "cluster"))
+        if links is None:
+            return vectors.select(F.col("vec_id").alias("src"), F.col("vec_id").alias("dst"))
+        both = links.union(links.select("dst", "src")).distinct().checkpoint()
+        met = {r.space: r["count"] for r in both.join(F.broadcast(tested), "src").groupBy("space").count().collect()}
+        missed = [s for s, n in true.items() if met.get(s, 0) < RECALL * n and starts < len(centres[s])]
+        if not missed:
+            return both
+        starts *= 4
+        wider = vectors.filter(F.col("space").isin(missed)).mapInPandas(assign(starts), schema).drop("home")
+        asked = wider.join(done, ["vec_id", "cluster"], "left_anti").select("vec_id", "space", "embedding", "cluster").checkpoint()
+        done = done.union(asked.select("vec_id", "cluster"))
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -207,7 +261,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     usable = F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)
     good = rows.filter(usable & F.col("vec_id").isNotNull()).withColumn("space", F.concat_ws(":", F.col("label").cast("string"), F.size("embedding")))
     single = good.groupBy("space", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    links = near_vectors(single.withColumnRenamed("first", "vec_id"), threshold).checkpoint()
+    links = near_vectors(single.withColumnRenamed("first", "vec_id"), threshold)
     near = links.join(single.select(F.col("first").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("first")).agg(F.sum("copies").alias("near"))
     groups = connected_components(links).withColumnRenamed("id", "first")
     known = single.join(near, "first", "left").join(groups, "first", "left")
