@@ -19,6 +19,8 @@ KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 #: A string with fewer characters for each token of the vocabulary is random.
 CHARS_PER_TOKEN = 2.2
+#: Characters that a random string has at least.
+SHORTEST = 16
 
 _NAMES = ("passw", "secret", "token", "api_key", "apikey")
 _ASSIGN = re.compile(
@@ -26,11 +28,14 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]+")
-_RUN = re.compile("[A-Za-z0-9+/_=-]{16,}")
+_RUN = re.compile(f"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PART = re.compile("[A-Za-z0-9]+")
 # Known digests (MD5 to SHA-512 in hexadecimal) and identifiers that are no secrets.
-_DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
-_UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+_KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})(?![A-Za-z0-9])"
+)
 
 
 @lru_cache(maxsize=1)
@@ -43,16 +48,43 @@ def _vocabulary(rank_file: str):
 
 
 def _is_random(run: str, vocabulary) -> bool:
-    """Few characters for each token, in a string that mixes letters and digits
-    and isn't a known kind of digest or identifier. Plain numbers and words
-    are left to other checks."""
+    """Few characters for each token, in a string that mixes letters and digits."""
     if not (any(c.isdigit() for c in run) and any(c.isalpha() for c in run)):
         return False
-    if _DIGEST.fullmatch(run) or _UUID.fullmatch(run):
-        return False
     return len(run) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(run))
 
 
+def _random_stretches(text: str, start: int, end: int, vocabulary) -> list[tuple[int, int]]:
+    """The random strings among words that separators join to them.
+
+    Each part between separators counts by how many tokens it has beyond those
+    of ordinary text of its length; the stretch of parts with the largest sum
+    is a secret if it is long enough and has letters. The same holds for what
+    is left on both sides. A part of one token or of letters alone adds nothing."""
+    parts = [(m.start(), m.end()) for m in _PART.finditer(text, start, end)]
+    excess = []
+    for a, b in parts:
+        tokens = len(vocabulary.encode_ordinary(text[a:b]))
+        most = 0 if tokens == 1 or text[a:b].isalpha() else b - a
+        excess.append(min(CHARS_PER_TOKEN * tokens - (b - a), most))
+    found, todo = [], [(0, len(parts))]
+    while todo:
+        low, high = todo.pop()
+        best, total, first, stretch = 0.0, 0.0, low, None
+        for k in range(low, high):
+            if total <= 0:
+                total, first = 0.0, k
+            total += excess[k]
+            if total > best:
+                best, stretch = total, (first, k + 1)
+        if stretch:
+            a, b = parts[stretch[0]][0], parts[stretch[1] - 1][1]
+            if b - a >= SHORTEST and any(c.isalpha() for c in text[a:b]):
+                found.append((a, b))
+            todo += [(low, stretch[0]), (stretch[1], high)]
+    return found
+
+
 def spans_of(text: str, vocabulary) -> list[tuple[str, int, int]]:
     """All secrets of a text as (kind, start, end) in code points, by start and
     then kind. Access keys and hexadecimal strings have only characters of a
@@ -68,10 +100,18 @@ def spans_of(text: str, vocabulary) -> list[tuple[str, int, int]]:
         if len(run) >= 32:
             found += [("hex", at + h.start(), at + h.end()) for h in _HEX.finditer(run) if len(h[0]) >= 32]
         runs.append((at, m.end()))
-    base = list(found)
+    base = sorted((s, e) for _, s, e in found)
     for start, end in runs:
-        if all(e <= start or s >= end for _, s, e in base) and _is_random(text[start:end], vocabulary):
+        # What no other secret and no known digest or identifier covers.
+        taken = [(s, e) for s, e in base if s < end and e > start]
+        taken = sorted(taken + [m.span() for m in _KNOWN.finditer(text, start, end)])
+        if not taken and _is_random(text[start:end], vocabulary):
             found.append(("random", start, end))
+            continue
+        for s, e in [*taken, (end, end)]:
+            if s - start >= SHORTEST:
+                found += [("random", a, b) for a, b in _random_stretches(text, start, s, vocabulary)]
+            start = max(start, e)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
