@@ -19,6 +19,10 @@ KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 #: A string with fewer characters for each token of the vocabulary is random.
 CHARS_PER_TOKEN = 2.2
+#: The same for letters alone. Of 9231 identifiers, paths and other strings of
+#: letters in Python sources it takes 49 for random (2.2 would take 220), and it
+#: finds 99.8% of random strings of 20 letters, 93% if all are small.
+LETTERS_PER_TOKEN = 2.0
 #: Characters that a random string has at least.
 SHORTEST = 16
 
@@ -60,13 +64,13 @@ def _random_stretches(text: str, start: int, end: int, vocabulary) -> list[tuple
     Each part between separators counts by how many tokens it has beyond those
     of ordinary text of its length; the stretch of parts with the largest sum
     is a secret if it is long enough and has letters. The same holds for what
-    is left on both sides. A part of one token or of letters alone adds nothing."""
+    is left on both sides. A part of one token is a word and adds nothing."""
     parts = [(m.start(), m.end()) for m in _PART.finditer(text, start, end)]
     excess = []
     for a, b in parts:
         tokens = len(vocabulary.encode_ordinary(text[a:b]))
-        most = 0 if tokens == 1 or text[a:b].isalpha() else b - a
-        excess.append(min(CHARS_PER_TOKEN * tokens - (b - a), most))
+        limit = LETTERS_PER_TOKEN if text[a:b].isalpha() else CHARS_PER_TOKEN
+        excess.append(min(limit * tokens - (b - a), 0 if tokens == 1 else b - a))
     found, todo = [], [(0, len(parts))]
     while todo:
         low, high = todo.pop()
