@@ -18,6 +18,7 @@ dealt to tasks by a key that all equal strings share:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,20 +108,22 @@ def _later_copies(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, place: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def has_previous_factor(
+    data: np.ndarray, suffixes: np.ndarray, ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, length: int = LENGTH
+) -> np.ndarray:
     """Which suffixes have a previous factor of ``length`` bytes.
 
-    ``suffixes`` are offsets into ``data`` and ``place`` their order in the
-    corpus. They are sorted by their text, eight bytes at a time and to the
-    depth that matters; those that agree so far stay in order of place. The
-    previous smaller place of a suffix is then its neighbour, and their common
-    prefix reaches ``length`` exactly if they still agree. (The next smaller
-    place lies beyond all that agree with it.)"""
+    ``suffixes`` are offsets into ``data``; their places in the corpus are the
+    document's id, the row and the start there. They are sorted by their text,
+    eight bytes at a time and to the depth that matters; those that agree so far
+    stay in order of place. One of them has a previous factor if the first has a
+    smaller id, or the first of its own row a smaller start: rows that repeat an
+    id are no copies of each other."""
     out = np.zeros(len(suffixes), bool)
     if len(suffixes) < 2:
         return out
     words = np.ndarray((len(data),), ">u8", data.tobytes() + bytes(8), 0, (1,))
-    left = np.argsort(place, kind="stable")
+    left = np.lexsort((starts, rows, ids))
     group = np.zeros(len(left), np.int64)
     for depth in [*range(0, length - 8, 8), length - 8]:
         word = words[suffixes[left] + depth].astype(np.uint64)
@@ -132,10 +135,18 @@ def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, place: np.ndarra
         left = left[~alone]
         if not len(left):
             return out
-    out[left[1:][group[1:] == group[:-1]]] = True
+    new = np.concatenate([[True], group[1:] != group[:-1]])
+    other = new | np.concatenate([[True], (ids[left][1:] != ids[left][:-1]) | (rows[left][1:] != rows[left][:-1])])
+    first, own = (left[np.flatnonzero(x)[np.cumsum(x) - 1]] for x in (new, other))
+    out[left] = (ids[left] > ids[first]) | (starts[left] > starts[own])
     return out
 
 
+def _row_marks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A checksum of each text, which tells rows of one id apart."""
+    return np.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], np.int64)
+
+
 def _runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First positions and lengths of the runs of true flags; a run also ends
     before a position in ``breaks``."""
@@ -160,8 +171,8 @@ def _binary(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
 
 
 _PHRASES = "key long, content long, doc_id long"
-_EDGES = "route long, doc_id long, start long, windows long, text binary"
-_WINDOWS = "doc_id long, start long, windows long"
+_EDGES = "route long, doc_id long, row long, start long, windows long, text binary"
+_WINDOWS = "doc_id long, row long, start long, windows long"
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -189,6 +200,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("doc_id").to_numpy()
         if not len(found.first):
             continue
+        marks = _row_marks(data, bounds)
         # Keys that other documents share: 0 for copies, else how many routes.
         keys = batch.column("keys")
         owner = np.repeat(np.arange(len(keys)), keys.value_lengths().fill_null(0).to_numpy())
@@ -205,16 +217,13 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = ~known & ((routes > 0) | found.cyclic)
         windows = _spread(found.first[open_], found.count[open_])
         phrase = np.repeat(np.flatnonzero(open_), found.count[open_])
-        place = np.argsort(np.argsort(ids, kind="stable"), kind="stable")[found.owner[phrase]] * len(data) + windows
-        # Rows of one id are one place in the order and no copies of each other.
-        repeated = len(np.unique(ids)) < len(ids)
-        if not repeated:
-            earlier = has_previous_factor(data, windows, place)
-            copy[windows[earlier]] = True
-            windows, phrase = windows[~earlier], phrase[~earlier]
+        owner = found.owner[phrase]
+        earlier = has_previous_factor(data, windows, ids[owner], owner, windows)
+        copy[windows[earlier]] = True
+        windows, phrase = windows[~earlier], phrase[~earlier]
         start, count = _runs(copy, bounds[:-1])
         text = np.searchsorted(bounds, start, "right") - 1
-        yield _batch(_EDGES, _mix(start.astype(np.uint64)).view(np.int64), ids[text], start - bounds[text], count, pa.nulls(len(start), pa.binary()))
+        yield _batch(_EDGES, _mix(start.astype(np.uint64)).view(np.int64), ids[text], marks[text], start - bounds[text], count, pa.nulls(len(start), pa.binary()))
         asked = routes[phrase] > 0
         windows, phrase = windows[asked], phrase[asked]
         if len(windows):
@@ -225,7 +234,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(new)
             count = np.diff(np.append(first, len(windows)))
             start, text = windows[first], found.owner[phrase[first]]
-            yield _batch(_EDGES, route[first].view(np.int64), ids[text], start - bounds[text], count, _binary(data, start, count + LENGTH - 1))
+            yield _batch(_EDGES, route[first].view(np.int64), ids[text], marks[text], start - bounds[text], count, _binary(data, start, count + LENGTH - 1))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,20 +244,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
         known = table.filter(table["text"].is_null())
-        yield from known.select(["doc_id", "start", "windows"]).to_batches()
+        yield from known.select(["doc_id", "row", "start", "windows"]).to_batches()
         table = table.filter(table["text"].is_valid()).combine_chunks()
         if not table.num_rows:
             return
-        ids, start, count = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
+        ids, marks, start, count = (table[c].to_numpy() for c in ("doc_id", "row", "start", "windows"))
         data, at = utf8_bytes(pa.concat_arrays(table["text"].chunks))
         row = np.repeat(np.arange(len(ids)), count)
         inside = _spread(np.zeros(len(ids), np.int64), count)
-        place = np.empty(len(row), np.int64)
-        order = np.lexsort((start[row] + inside, ids[row]))
-        place[order] = np.arange(len(row))
-        copy = has_previous_factor(data, at[row] + inside, place)
+        copy = has_previous_factor(data, at[row] + inside, ids[row], marks[row], start[row] + inside)
         first, found = _runs(copy, np.cumsum(count)[:-1])
-        yield _batch(_WINDOWS, ids[row[first]], start[row[first]] + inside[first], found)
+        yield _batch(_WINDOWS, ids[row[first]], marks[row[first]], start[row[first]] + inside[first], found)
 
     for batch in batches:
         if not batch.num_rows:
@@ -274,10 +280,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = batch.column("copies")
         owner = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
         flat = spans.flatten()
-        start = flat.field("start").to_numpy() + bounds[owner]
+        own = flat.field("row").to_numpy() == _row_marks(data, bounds)[owner]
+        start = flat.field("start").to_numpy()[own] + bounds[owner[own]]
         edge = np.zeros(len(data) + 1, np.int64)
         np.add.at(edge, start, 1)
-        np.add.at(edge, start + flat.field("windows").to_numpy() + LENGTH - 1, -1)
+        np.add.at(edge, start + flat.field("windows").to_numpy()[own] + LENGTH - 1, -1)
         gone = np.cumsum(edge)[:-1] > 0
         first, _ = _runs(gone, bounds[:-1])
         n_spans = np.bincount(np.searchsorted(bounds, first, "right") - 1, minlength=len(spans))[: len(spans)]
@@ -289,7 +296,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_windows(texts: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
     """``(doc_id, copies)``: for each document with repeats, the runs of windows
-    that start earlier too, as (start, windows). ``texts`` has ids and texts,
+    that start earlier too, as (row, start, windows). ``texts`` has ids and texts,
     without nulls."""
     phrases = texts.mapInArrow(_phrases, _PHRASES)
     keys = phrases.groupBy("key").agg(
@@ -301,7 +308,7 @@ def repeated_windows(texts: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
     known = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.collect_list("routes").alias("routes"))
     edges = texts.join(known.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "keys", "routes").mapInArrow(_edges, _EDGES)
     copies = edges.repartition("route").sortWithinPartitions("route").mapInArrow(_compare, _WINDOWS)
-    return copies.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("copies"))
+    return copies.groupBy("doc_id").agg(F.collect_list(F.struct("row", "start", "windows")).alias("copies"))
 
 
 def remove_repeats(docs: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
@@ -309,13 +316,14 @@ def remove_repeats(docs: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
     ``n_spans`` (maximal removed runs) and ``kept_sha256`` of what is left.
 
     Null texts count as empty. Rows with a null id have no place in the order:
-    they keep everything and make nothing else a repeat. The texts are
+    they keep everything and make nothing else a repeat. Rows that repeat an id
+    are compared with smaller ids and each with itself. The texts are
     shuffled once, by id, and every step reads that shuffle."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = id_and_text(docs)
     placed = texts.filter("doc_id IS NOT NULL").repartition(parts, "doc_id")
     found = placed.join(repeated_windows(placed, key_rows).hint("shuffle_hash"), "doc_id", "left")
-    rest = texts.filter("doc_id IS NULL").withColumn("copies", F.lit(None).cast("array<struct<start: long, windows: long>>"))
+    rest = texts.filter("doc_id IS NULL").withColumn("copies", F.lit(None).cast("array<struct<row: long, start: long, windows: long>>"))
     cut = lambda rows: rows.select("doc_id", "text", "copies").mapInArrow(_cut, _RESULT)
     return cut(found).union(cut(rest))
