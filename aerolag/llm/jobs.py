@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import mixing, neighbours, pieces, quality, repeats, sampling, secrets, shards, simhash, token_files
+from aerolag.llm import mixing, neighbours, pieces, quality, repeats, resampling, sampling, secrets, shards, simhash, token_files, warc
 from aerolag.llm.common import read_corpus
 from aerolag.session import run_dir
 
@@ -71,3 +71,16 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every embedding."""
     return neighbours.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth of
+    the documents that is drawn by it."""
+    return resampling.resample(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives, and what reading them back returns."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return warc.resolve_revisits(warc.read_archives(spark, folder))
