@@ -38,11 +38,13 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     return numbered.union(tops.select("conv_id", F.lit(0).cast("long"), F.lit(""), F.lit("")))
 
 
-def prefixes(turns: DataFrame) -> DataFrame:
-    """``(conv_id, depth, a, b, length, chars)`` for every prefix of the
-    numbered turns: ``a`` and ``b`` identify its roles and texts, ``length`` is
-    the length of its last text and ``chars`` of all. The hashes of single turns include their depth and are combined
-    by exclusive or, so a long conversation can be hashed in parts."""
+def paths(turns: DataFrame) -> DataFrame:
+    """``(conv_id, length, path)`` for each conversation of numbered turns.
+
+    ``path[d]`` stands for its first d turns: ``a`` and ``b`` identify their
+    roles and texts, ``chars`` is the length of the texts. The hashes of single
+    turns include their depth and are combined by exclusive or, so a long
+    conversation is hashed in parts; its path, 24 bytes a turn, is one row."""
     top = F.col("depth") == 0
     hashed = turns.select(
         "conv_id",
@@ -52,7 +54,9 @@ def prefixes(turns: DataFrame) -> DataFrame:
         F.length("text").cast("long").alias("length"),
     )
     found = running_totals(hashed, ["conv_id"], [F.col("depth")], {"chars": F.col("length")}, {"a": F.col("turn_a"), "b": F.col("turn_b")})
-    return found.select("conv_id", "depth", "a", "b", "length", "chars")
+    steps = F.array_sort(F.collect_list(F.struct("depth", "a", "b", "chars")))
+    path = F.transform(steps, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"), s["chars"].alias("chars")))
+    return found.groupBy("conv_id").agg(F.max("depth").alias("length"), path.alias("path"))
 
 
 def _fattest(low: Column, high: Column) -> Column:
@@ -61,83 +65,75 @@ def _fattest(low: Column, high: Column) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", high, bits), bits)
 
 
-def _at(rows: DataFrame, paths: DataFrame, conv: str, depth: str, name: str) -> DataFrame:
-    """``rows`` with the hashes ``<name>_a`` and ``<name>_b`` of the prefix of
-    conversation ``conv`` at ``depth``; null where it has none."""
-    found = paths.select(F.col("conv_id").alias(conv), F.col("depth").alias(depth), F.col("a").alias(f"{name}_a"), F.col("b").alias(f"{name}_b"))
-    return rows.join(found, [conv, depth], "left")
+def _at(depth: Column) -> Column:
+    """The path's entry at a depth, null beyond its end."""
+    return F.get("path", depth.cast("int"))
 
 
-def locate(nodes: DataFrame, paths: DataFrame, queries: DataFrame, longest: int) -> DataFrame:
-    """Where each conversation in ``queries(conv_id, length)`` leaves the trie:
-    ``leaves`` is the number of first turns that the trie has, ``edge`` the
-    lower end of the edge on which it leaves (null at the root).
+def locate(nodes: DataFrame, queries: DataFrame, longest: int) -> DataFrame:
+    """Where each conversation in ``queries`` (see :func:`paths`) leaves the
+    trie: ``leaves`` is the number of first turns that the trie has, ``edge``
+    the lower end of the edge on which it leaves (null at the root).
 
     The search keeps the depths (low, high] in which the last matching node can
     be stored. It looks up the prefix at the two-fattest depth between them: if
     a node is stored there, the search goes on below that node, else above. The
     conversation leaves on that node's edge or on one that starts there."""
-    edges = nodes.filter("depth > 0").select(F.struct("node", "conv", "depth", "top").alias("found"), "conv", _fattest(F.col("top"), F.col("depth")).alias("stored"), (F.col("top") + 1).alias("first"))
-    stored = _at(edges, paths, "conv", "stored", "key").select("found", F.col("stored").alias("probe"), "key_a", "key_b").checkpoint()
-    first = _at(edges, paths, "conv", "first", "key").select("found", F.col("first").alias("probe"), "key_a", "key_b")
+    below_top = F.slice("path", (F.col("top") + 2).cast("int"), (F.col("depth") - F.col("top")).cast("int"))
+    edges = nodes.filter("depth > 0").select(F.struct("node", "depth", "top", below_top.alias("turns")).alias("found"), "path", _fattest(F.col("top"), F.col("depth")).alias("handle"), (F.col("top") + 1).alias("first"))
+    stored, first = (edges.select("found", F.col(k).alias("probe"), _at(F.col(k)).alias("key")) for k in ("handle", "first"))
     zero, none = F.lit(0).cast("long"), F.lit(None).cast(edges.schema["found"].dataType)
-    state = queries.select("conv_id", "length", zero.alias("low"), F.col("length").alias("high"), none.alias("edge"))
-    hit = F.col("found").isNotNull()
+    state, hit = queries.select("*", zero.alias("low"), F.col("length").alias("high"), none.alias("edge")), F.col("found").isNotNull()
     for _ in range(longest.bit_length()):
-        probing = state.withColumn("probe", F.when(F.col("low") < F.col("high"), _fattest(F.col("low"), F.col("high"))))
-        state = _at(probing, paths, "conv_id", "probe", "key").join(stored, ["probe", "key_a", "key_b"], "left").select(
-            "conv_id",
-            "length",
+        probe = F.when(F.col("low") < F.col("high"), _fattest(F.col("low"), F.col("high")))
+        state = state.withColumn("probe", probe).withColumn("key", _at(F.col("probe"))).join(stored, ["probe", "key"], "left").select(
+            *queries.columns,
             F.when(hit, F.least("found.depth", "high")).otherwise(F.col("low")).alias("low"),
             F.when(hit | F.col("probe").isNull(), F.col("high")).otherwise(F.col("probe") - 1).alias("high"),
             F.coalesce("found", "edge").alias("edge"),
         )
-    below = _at(state.withColumn("probe", F.coalesce("edge.depth", zero) + 1), paths, "conv_id", "probe", "key").join(first, ["probe", "key_a", "key_b"], "left")
-    state = below.select("conv_id", "length", F.coalesce("found", "edge").alias("edge")).select("conv_id", "length", "edge", F.col("edge.conv").alias("other")).checkpoint()
-    # How much of that edge matches: compare with a conversation that has it.
-    own = state.filter("edge IS NOT NULL").select("conv_id", "edge", "other").join(paths.select("conv_id", *_KEY), "conv_id").filter("depth > edge.top AND depth <= edge.depth")
-    shared = own.join(paths.select(F.col("conv_id").alias("other"), *_KEY), ["other", *_KEY]).groupBy("conv_id").agg(F.max("depth").alias("leaves"))
-    return state.join(shared, "conv_id", "left").select("conv_id", "length", F.coalesce("leaves", zero).alias("leaves"), F.col("edge.node").alias("edge"))
+    probe = F.coalesce("edge.depth", zero) + 1
+    last = state.withColumn("probe", probe).withColumn("key", _at(probe)).join(first, ["probe", "key"], "left").withColumn("edge", F.coalesce("found", "edge"))
+    own = F.slice("path", (F.col("edge.top") + 2).cast("int"), F.size("edge.turns"))
+    same = F.size(F.filter(F.zip_with(own, "edge.turns", lambda a, b: a.eqNullSafe(b)), lambda s: s))
+    return last.select(*queries.columns, F.coalesce(F.col("edge.top") + same, zero).alias("leaves"), F.col("edge.node").alias("edge"))
 
 
-def build(paths: DataFrame, ends: DataFrame) -> DataFrame:
-    """The compacted trie of the conversations in ``ends(conv_id, length)``,
-    no two of which are equal: ``node``, ``depth`` (of its lower end), ``top``
-    (of the node above) and ``conv``, a conversation that passes through it.
+def build(conversations: DataFrame) -> DataFrame:
+    """The compacted trie of conversations (see :func:`paths`), no two of which
+    are equal: ``node``, ``depth`` (of its lower end), ``top`` (of the node
+    above) and ``path``, which leads to it.
 
     Conversations are inserted in batches. Of those that leave the trie at the
     same place with the same next turn, one that a hash picks goes into the
     batch and the others wait, so every round inserts at all places at once,
     and the number of rounds grows with the logarithm of the table."""
-    work_root(paths.sparkSession)
-    longest = ends.agg(F.max("length")).first()[0] or 0
-    top = ends.orderBy("conv_id").limit(1)
-    zero = F.lit(0).cast("long")
-    nodes = top.select(F.lit("root").alias("node"), zero.alias("depth"), zero.alias("top"), F.col("conv_id").alias("conv")).checkpoint()
-    waiting, first = ends.filter("length > 0").select("conv_id", "length").checkpoint(), True
-    while not waiting.isEmpty():
-        if first:
-            exits, first = waiting.select("conv_id", "length", zero.alias("leaves"), F.lit(None).cast("string").alias("edge")), False
-        else:
-            exits = locate(nodes, paths, waiting, longest)
-        next_turn = _at(exits.withColumn("next", F.col("leaves") + 1), paths, "conv_id", "next", "next")
-        ended = F.col("leaves") == F.col("length")
-        picked = next_turn.filter(~ended).groupBy("next", "next_a", "next_b").agg(F.min_by(F.struct("conv_id", "length", "leaves", "edge"), F.xxhash64("conv_id")).alias("p")).select("p.*")
-        batch = picked.union(next_turn.filter(ended).select("conv_id", "length", "leaves", "edge")).checkpoint()
+    longest = conversations.agg(F.max("length")).first()[0] or 0
+    zero, unknown = F.lit(0).cast("long"), F.lit(None).cast("long")
+    root = conversations.limit(1).select(F.lit("root").alias("node"), zero.alias("depth"), zero.alias("top"), F.slice("path", 1, 1).alias("path"))
+    nodes, waiting = root.checkpoint(), conversations.filter("length > 0")
+    exits = waiting.select("*", zero.alias("leaves"), F.lit(None).cast("string").alias("edge")).checkpoint()
+    while not exits.isEmpty():
+        ended, columns = F.col("leaves") == F.col("length"), ["conv_id", "length", "path", "leaves", "edge"]
+        next_turn = exits.filter(~ended).withColumn("next", _at(F.col("leaves") + 1))
+        picked = next_turn.groupBy("leaves", "next").agg(F.min_by("conv_id", F.xxhash64("conv_id")).alias("conv_id")).select("conv_id")
+        batch = exits.join(picked.union(exits.filter(ended).select("conv_id")), "conv_id", "left_semi").select(columns).checkpoint()
         # Each place where a conversation leaves or ends inside an edge cuts it.
-        cuts = batch.join(nodes.select(F.col("node").alias("edge"), F.col("depth").alias("end")), "edge").filter("leaves < end")
-        cuts = cuts.groupBy("edge", F.col("leaves").alias("depth")).agg(F.min("conv_id").alias("conv"))
         # A node is named by the conversation whose insertion made it: one at
         # most where it leaves an edge, and one at its own end.
-        points = nodes.select(F.col("node").alias("edge"), "node", "depth", "top", "conv").union(
-            cuts.select("edge", F.concat(F.lit("fork "), F.col("conv")), "depth", F.lit(None).cast("long"), "conv")
+        cuts = batch.join(nodes.select(F.col("node").alias("edge"), F.col("depth").alias("end")), "edge").filter("leaves < end")
+        cuts = cuts.groupBy("edge", F.col("leaves").alias("depth")).agg(F.min_by(F.struct("conv_id", "path"), "conv_id").alias("by"))
+        upper = F.slice("by.path", 1, (F.col("depth") + 1).cast("int"))
+        points = nodes.select(F.col("node").alias("edge"), "*").union(
+            cuts.select("edge", F.concat(F.lit("fork "), F.col("by.conv_id")), "depth", unknown, upper)
         )
         along = Window.partitionBy("edge").orderBy("depth")
         highest = F.max("top").over(Window.partitionBy("edge"))
-        kept = points.select("node", "depth", F.coalesce(F.lag("depth").over(along), highest).alias("top"), "conv")
-        leaves = batch.filter("leaves < length").select(F.concat(F.lit("end "), F.col("conv_id")).alias("node"), F.col("length").alias("depth"), F.col("leaves").alias("top"), F.col("conv_id").alias("conv"))
+        kept = points.select("node", "depth", F.coalesce(F.lag("depth").over(along), highest).alias("top"), "path")
+        leaves = batch.filter("leaves < length").select(F.concat(F.lit("end "), F.col("conv_id")), "length", "leaves", "path")
         nodes = kept.union(leaves).checkpoint()
-        waiting = waiting.join(batch.select("conv_id"), "conv_id", "left_anti").checkpoint()
+        waiting = exits.join(batch.select("conv_id"), "conv_id", "left_anti").select("conv_id", "length", "path")
+        exits = locate(nodes, waiting, longest).checkpoint()
     return nodes
 
 
@@ -195,47 +191,43 @@ def conversation_trie(turns: DataFrame) -> DataFrame:
     Equal conversations enter the trie as one. A table without conversations
     has no nodes."""
     work_root(turns.sparkSession)
-    every = prefixes(turns).checkpoint()
-    ended = every.groupBy("conv_id").agg(F.max_by(F.struct(*_KEY), "depth").alias("end")).select("conv_id", "end.*").checkpoint()
-    groups = ended.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n_ends"), F.min("conv_id").alias("conv_id")).checkpoint()
-    paths = every.join(groups.select("conv_id"), "conv_id", "left_semi").checkpoint()
-    nodes = build(paths, groups.select("conv_id", F.col("depth").alias("length")))
-
-    def at(depth: str, names: dict[str, str]) -> DataFrame:
-        return paths.select(F.col("conv_id").alias("conv"), F.col("depth").alias(depth), *[F.col(k).alias(v) for k, v in names.items()])
+    every = paths(turns).withColumn("end", _at(F.col("length"))).select("*", F.col("length").alias("depth"), "end.a", "end.b").checkpoint()
+    groups = every.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n_ends"), F.min("conv_id").alias("first_end")).checkpoint()
+    nodes = build(every.join(groups.select(F.col("first_end").alias("conv_id")), "conv_id", "left_semi").select("conv_id", "length", "path").checkpoint())
 
-    nodes = nodes.join(at("depth", {"a": "a", "b": "b", "chars": "chars"}), ["conv", "depth"]).join(at("top", {"a": "top_a", "b": "top_b", "chars": "top_chars"}), ["conv", "top"])
+    own, above = _at(F.col("depth")), _at(F.col("top"))
+    nodes = nodes.select("*", own["a"].alias("a"), own["b"].alias("b"), above["a"].alias("top_a"), above["b"].alias("top_b"), (own["chars"] - above["chars"]).alias("chars"))
     children = nodes.filter("depth > 0").groupBy(F.col("top").alias("depth"), F.col("top_a").alias("a"), F.col("top_b").alias("b")).agg(F.count(F.lit(1)).alias("children"))
-    shared = groups.filter("n_ends > 1").select(*_KEY)
-    hashes = _hash_ids(ended.join(shared, _KEY, "left_semi"))
+    hashes = _hash_ids(every.join(groups.filter("n_ends > 1").select(*_KEY), _KEY, "left_semi"))
     nodes = (
         nodes.join(children, _KEY, "left")
-        .join(groups.select(*_KEY, "n_ends", F.col("conv_id").alias("first_end")), _KEY, "left")
+        .join(groups, _KEY, "left")
         .join(hashes, _KEY, "left")
         .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256)))
         .fillna(0, ["children", "n_ends"])
         .checkpoint()
     )
     # Every node adds to itself and to the nodes above it.
-    above = nodes.select(F.col("node").alias("above"), *_KEY)
-    upward = nodes.select("node", F.col("conv").alias("conv_id"), F.col("depth").alias("own_depth"), "n_ends", "first_end", (F.col("children") == 0).cast("long").alias("leaf"))
-    upward = upward.join(paths, "conv_id").filter("depth <= own_depth").join(above, _KEY).select("node", "above", "n_ends", "first_end", "leaf").checkpoint()
+    leaf = (F.col("children") == 0).cast("long").alias("leaf")
+    steps = nodes.select("node", "n_ends", "first_end", leaf, F.posexplode("path").alias("depth", "step"))
+    upward = steps.select("node", "n_ends", "first_end", "leaf", F.col("depth").cast("long").alias("depth"), "step.a", "step.b")
+    upward = upward.join(nodes.select(F.col("node").alias("above"), *_KEY), _KEY).select("node", "above", "n_ends", "first_end", "leaf").checkpoint()
     counts = upward.groupBy(F.col("above").alias("node")).agg(F.sum("n_ends").alias("n_convs"), F.min("first_end").alias("conv_id"), F.sum("leaf").alias("n_leaves"))
-    nodes = nodes.join(counts, "node").withColumn("saved", (F.col("n_convs") - 1) * (F.col("chars") - F.col("top_chars"))).checkpoint()
+    nodes = nodes.join(counts, "node").withColumn("saved", (F.col("n_convs") - 1) * F.col("chars")).checkpoint()
     saved = upward.join(nodes.select("node", "saved"), "node").groupBy(F.col("above").alias("node")).agg(F.sum("saved").alias("all_saved"))
     parents = nodes.select(F.col("depth").alias("top"), F.col("a").alias("top_a"), F.col("b").alias("top_b"), F.col("conv_id").alias("parent"))
-    nodes = nodes.drop("a", "b").join(saved, "node").join(parents, ["top", "top_a", "top_b"])
+    nodes = nodes.join(saved, "node").join(parents, ["top", "top_a", "top_b"])
     # A node stands for its whole edge: one row for each depth on it.
-    edge = paths.select(F.col("conv_id").alias("conv"), F.col("depth").alias("at"), "length", F.col("chars").alias("at_chars"))
-    rows = nodes.join(edge, "conv").filter("at <= depth AND (at > top OR depth = 0)")
-    end, again = F.col("at") == F.col("depth"), F.col("n_convs") - 1
+    at, top, end = F.col("at"), F.col("top"), F.col("at") == F.col("depth")
+    rows = nodes.withColumn("at", F.explode(F.sequence(F.least(top + 1, "depth"), "depth")))
+    before = F.greatest(at - 1, top)
     return rows.select(
         "conv_id",
-        F.col("at").alias("depth"),
-        F.when(F.col("at") > F.col("top"), F.when(F.col("at") == F.col("top") + 1, F.col("parent")).otherwise(F.col("conv_id"))).alias("parent_conv_id"),
+        at.alias("depth"),
+        F.when(at > top, F.when(at == top + 1, F.col("parent")).otherwise(F.col("conv_id"))).alias("parent_conv_id"),
         "n_convs",
         F.when(end, F.col("children")).otherwise(1).alias("n_children"),
         "n_leaves",
-        (F.col("all_saved") - again * (F.col("at_chars") - F.col("length") - F.col("top_chars"))).alias("saved_tokens"),
+        (F.col("all_saved") - (F.col("n_convs") - 1) * (_at(before)["chars"] - _at(top)["chars"])).alias("saved_tokens"),
         F.when(end, F.col("ends_sha256")).otherwise(hashlib.sha256().hexdigest()).alias("ends_sha256"),
     )
