@@ -17,4 +17,4 @@ Layout:
 * ``streaming``  Structured Streaming versions of the load and scoring jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

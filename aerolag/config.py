@@ -6,10 +6,12 @@ import datetime as _dt
 # training); departures at or after it are "holdout" (prediction).
 HISTORY_CUTOFF = _dt.datetime(2024, 9, 27, 0, 0, 0)
 
-# The same cutoff as text in the stored 'YYYY-MM-DDTHH:MM' layout. For valid
-# strings, text order equals time order, so this bound can be pushed to the
-# parquet scan before the exact typed comparison runs.
-HISTORY_CUTOFF_TEXT = "2024-09-27T00:00"
+# Later departures that a retrained model may learn from end here; those after it
+# test both models.
+RETRAIN_CUTOFF = _dt.datetime(2024, 10, 15, 0, 0, 0)
+
+# Landed flights from here on are later than all stored ones.
+NEW_FLIGHTS_START = _dt.datetime(2024, 11, 1, 0, 0, 0)
 
 # Tag written into the `source` column of flights loaded from the carrier API.
 SOURCE_TAG = "carrier_api"

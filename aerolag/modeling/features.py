@@ -133,8 +133,8 @@ def fit_preprocessing(rows: DataFrame, categoricals: tuple[str, ...] = FOREST_CA
     encoder = OneHotEncoder(
         inputCols=[_index(c) for c in categoricals],
         outputCols=[_onehot(c) for c in categoricals],
-        dropLast=True,
-        handleInvalid="keep",
+        dropLast=True,  # the indexer's extra index for unseen values
+        handleInvalid="error",
     )
     encoder_model = encoder.fit(indexer.transform(staged))
     assembler = VectorAssembler(

@@ -8,6 +8,7 @@ an append-only log of runs. Versions are never overwritten.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import uuid
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.config import FOREST_DEPTH, FOREST_SEED, FOREST_TREES, SPLIT_SEED, TEST_SHARE
+from aerolag.config import FOREST_DEPTH, FOREST_SEED, FOREST_TREES, HISTORY_CUTOFF, SPLIT_SEED, TEST_SHARE
 from aerolag.modeling.features import (
     FEATURES,
     FOREST_CATEGORICALS,
@@ -128,16 +129,17 @@ def train_and_save(
     kind: str = "forest",
     max_depth: int = FOREST_DEPTH,
     fit_on: str = "all",
+    cutoff: _dt.datetime = HISTORY_CUTOFF,
 ) -> TrainedModel:
     """Whole training job.
 
-    ``kind='forest'``: history rows, four categoricals, saved under the next
+    ``kind='forest'``: rows that departed before ``cutoff``, four categoricals, saved under the next
     free version number of ``runs`` with metrics rounded to 2 places.
     ``kind='linear'``: all stored rows with the flight number as a fifth
     categorical, logged as a run without a version, metrics unrounded."""
     spark = flights.sparkSession
     if kind == "forest":
-        rows = feature_rows(history_rows(flights), FOREST_CATEGORICALS)
+        rows = feature_rows(history_rows(flights, cutoff), FOREST_CATEGORICALS)
         categoricals, estimator, digits, model_type = FOREST_CATEGORICALS, forest_estimator(max_depth), 2, FOREST_TYPE
         stored = stored_runs(spark, store)
         known = runs.select("version") if stored is None else runs.select("version").union(stored.select("version"))

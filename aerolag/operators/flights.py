@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.config import HISTORY_CUTOFF, HISTORY_CUTOFF_TEXT
+from aerolag.config import HISTORY_CUTOFF
 from aerolag.functions.times import (
     hour_of,
     local_date,
@@ -63,23 +63,23 @@ def flat_flight_view(flights: DataFrame) -> DataFrame:
     return flights.select(*flat_columns())
 
 
-def history_rows(flights: DataFrame) -> DataFrame:
+def history_rows(flights: DataFrame, cutoff: _dt.datetime = HISTORY_CUTOFF) -> DataFrame:
     """Stored rows that departed before the cutoff (reports and training).
 
     The text bound reaches the parquet scan as a pushed filter; the typed
     comparison then decides exactly, so rows with unparsable times drop out."""
-    return flights.filter(
-        (F.col("DepartureTimeLocal") < F.lit(HISTORY_CUTOFF_TEXT))
-        & (parse_local("DepartureTimeLocal") < ntz_literal(HISTORY_CUTOFF))
-    )
+    return flights.filter((F.col("DepartureTimeLocal") < F.lit(_text(cutoff))) & (parse_local("DepartureTimeLocal") < ntz_literal(cutoff)))
 
 
-def holdout_rows(flights: DataFrame) -> DataFrame:
+def holdout_rows(flights: DataFrame, cutoff: _dt.datetime = HISTORY_CUTOFF) -> DataFrame:
     """Stored rows that departed at or after the cutoff (prediction)."""
-    return flights.filter(
-        (F.col("DepartureTimeLocal") >= F.lit(HISTORY_CUTOFF_TEXT))
-        & (parse_local("DepartureTimeLocal") >= ntz_literal(HISTORY_CUTOFF))
-    )
+    return flights.filter((F.col("DepartureTimeLocal") >= F.lit(_text(cutoff))) & (parse_local("DepartureTimeLocal") >= ntz_literal(cutoff)))
+
+
+def _text(time: _dt.datetime) -> str:
+    """A whole minute in the layout of stored local times; for valid texts, text
+    order is time order."""
+    return time.strftime("%Y-%m-%dT%H:%M")
 
 
 def history_view(flights: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.formats import double_text
 from aerolag.functions.times import local_date, time_of_day, wall_clock_seconds
+from aerolag.operators.distributions import quantiles
 from aerolag.operators.flights import METRICS, SIDES, WEATHER_COLUMNS
 
 DELAY = "ArrivalDelayMinutes"
@@ -59,26 +60,8 @@ def avg_delay_by_condition(history: DataFrame, side: str) -> DataFrame:
     return _mean_delay_by(history, f"{side}Condition", "condition")
 
 
-def _describe_exprs(col_name: str, approx: bool) -> list[Column]:
-    c = F.col(col_name)
-    if col_name in _TIME_COLUMNS:
-        c = wall_clock_seconds(c)
-    else:
-        c = c.cast("double")
-    quart = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx(c, quart, 10000) if approx else F.percentile(c, quart)
-    std = F.lit(None).cast("double") if col_name in _TIME_COLUMNS else F.stddev_samp(c)
-    return [
-        F.struct(
-            F.lit(col_name).alias("column"),
-            F.count(c).alias("count"),
-            F.avg(c).alias("mean"),
-            std.alias("std"),
-            F.min(c).alias("min"),
-            q.alias("q"),
-            F.max(c).alias("max"),
-        ).alias(col_name)
-    ]
+def _described(name: str) -> Column:
+    return wall_clock_seconds(name) if name in _TIME_COLUMNS else F.col(name).cast("double")
 
 
 def describe(history: DataFrame, approx: bool = False) -> DataFrame:
@@ -86,22 +69,31 @@ def describe(history: DataFrame, approx: bool = False) -> DataFrame:
     measures and the two local times (as wall-clock epoch seconds).
 
     One global aggregation computes all fifteen summaries in a single pass; the
-    one-row result is then turned into one row per column. Exact quartiles
-    interpolate linearly at (count - 1) * p; their buffers hold one counter per
-    distinct value, which the value domains (tenths of degrees, whole seconds)
-    bound. ``approx=True`` uses fixed-size quantile sketches instead."""
-    aggs = [e for name in DESCRIBED_COLUMNS for e in _describe_exprs(name, approx)]
-    one = history.agg(*aggs)
+    one-row result is then turned into one row per column. Exact quartiles come
+    from counts per value (see :func:`quantiles`); ``approx=True`` uses
+    fixed-size quantile sketches in the same pass instead."""
+    quarters = (0.25, 0.5, 0.75)
+
+    def summary(name: str) -> Column:
+        c = _described(name)
+        std = F.lit(None).cast("double") if name in _TIME_COLUMNS else F.stddev_samp(c)
+        parts = [F.lit(name).alias("column"), F.count(c).alias("count"), F.avg(c).alias("mean"), std.alias("std"), F.min(c).alias("min"), F.max(c).alias("max")]
+        if approx:
+            parts.append(F.percentile_approx(c, F.array(*map(F.lit, quarters)), 10000).alias("q"))
+        return F.struct(*parts).alias(name)
+
+    one = history.agg(*[summary(name) for name in DESCRIBED_COLUMNS])
     rows = one.select(F.inline(F.array(*[F.col(n) for n in DESCRIBED_COLUMNS])))
+    if not approx:
+        pairs = F.array(*[F.struct(F.lit(n).alias("name"), _described(n).alias("value")) for n in DESCRIBED_COLUMNS])
+        rows = rows.join(quantiles(history.select(F.inline(pairs)), quarters).withColumnRenamed("name", "column"), "column", "left")
     return rows.select(
         "column",
         F.col("count").cast("long").alias("count"),
         "mean",
         "std",
         "min",
-        F.col("q")[0].cast("double").alias("q25"),
-        F.col("q")[1].cast("double").alias("q50"),
-        F.col("q")[2].cast("double").alias("q75"),
+        *[F.col("q")[i].cast("double").alias(f"q{int(100 * p)}") for i, p in enumerate(quarters)],
         "max",
     )
 

@@ -23,6 +23,7 @@ from aerolag.sources import (
     publish_table,
     weather_payloads,
 )
+from aerolag.sources.landing import read_landing_files
 
 ENRICHED_COLUMNS = (
     "payload_id",
@@ -100,17 +101,29 @@ def ingest_flight_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_landing_files(spark: SparkSession, flight_dir: str, weather_dir: str, table_path: str) -> DataFrame:
+    """The load job from raw files: read the landed JSON responses of both
+    feeds, enrich the flights and append them to the table at ``table_path``;
+    returns the appended rows (none for an empty folder)."""
+    return ingest(read_landing_files(spark, flight_dir, "flight"), read_landing_files(spark, weather_dir, "weather"), table_path)
+
+
+LEDGER_DDL = "payload_id bigint, airport string, request_date date, page int, fetched_at timestamp, counts boolean, loaded_at timestamp"
+
+
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The payload ids already loaded (empty when nothing was loaded yet)."""
+    """The fetches already loaded (empty when nothing was loaded yet)."""
     if path_exists(spark, ledger_path):
-        return spark.read.schema("payload_id bigint, loaded_at timestamp").parquet(ledger_path)
-    return spark.createDataFrame([], "payload_id bigint, loaded_at timestamp")
+        return spark.read.schema(LEDGER_DDL).parquet(ledger_path)
+    return spark.createDataFrame([], LEDGER_DDL)
 
 
 def record_loaded(payloads: DataFrame, ledger_path: str) -> None:
-    """Append the ids of processed payloads to the load ledger."""
+    """Append processed fetches to the load ledger: their page, when they were
+    fetched and whether they count (status 200 with a valid body)."""
+    counts = (F.col("http_status") == 200) & parse_body("payload").isNotNull()
     (
-        payloads.select("payload_id")
+        payloads.select("payload_id", *pops.FLIGHT_PAGE_KEY, "fetched_at", counts.alias("counts"))
         .distinct()
         .withColumn("loaded_at", F.current_timestamp())
         .write.mode("append")
@@ -118,13 +131,32 @@ def record_loaded(payloads: DataFrame, ledger_path: str) -> None:
     )
 
 
+def current_flights(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
+    """The stored flights without those of superseded fetches.
+
+    A page that was fetched again keeps its earlier rows in the append-only
+    table; the ledger tells which fetch of each page is the latest that counts,
+    and only its rows are returned. So after any series of resumed loads the
+    result has the flights of one load over everything, in whatever order the
+    fetches were loaded."""
+    latest = (
+        read_ledger(spark, ledger_path)
+        .filter("counts")
+        .groupBy(*pops.FLIGHT_PAGE_KEY)
+        .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w"))
+        .select("_w.payload_id")
+    )
+    return spark.read.parquet(table_path).join(latest, "payload_id", "left_semi")
+
+
 def resume_ingest(flight_pl: DataFrame, weather_pl: DataFrame, table_path: str, ledger_path: str) -> DataFrame:
     """Restartable load: skip payloads the ledger lists as loaded, load the
     rest, then record them. A run that stopped between storing rows and
     recording them left rows that the ledger does not know; those are found in
     the table and not stored again. Landed fetches only ever arrive later than
     loaded ones, so the latest-fetch rule applied to the new payloads alone
-    picks the same fetch as over the whole landing set."""
+    picks the same fetch as over the whole landing set. The rows of the fetches
+    they supersede stay stored; :func:`current_flights` leaves them out."""
     spark = flight_pl.sparkSession
     loaded = read_ledger(spark, ledger_path).select("payload_id")
     pending = flight_pl.join(loaded, "payload_id", "left_anti")

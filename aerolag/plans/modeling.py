@@ -6,22 +6,27 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag import __version__
-from aerolag.config import DEPTH_CANDIDATES
-from aerolag.functions.times import parse_local
+from aerolag.config import DEPTH_CANDIDATES, NEW_FLIGHTS_START, RETRAIN_CUTOFF
+from aerolag.functions.formats import round_minutes, verdict
+from aerolag.functions.times import local_date, parse_local, time_of_day, utc_date
 from aerolag.modeling import features as feat
 from aerolag.modeling.metrics import regression_metrics
-from aerolag.modeling.requests import build_requests, request_features, validate_requests
-from aerolag.modeling.scoring import coefficients, compare, feature_importance, score, weekly_error
-from aerolag.modeling.training import compare_depths, next_version, train_and_save
-from aerolag.operators.flights import history_rows, holdout_rows, holdout_view, ntz_literal
+from aerolag.modeling.requests import REQUEST_COLUMNS, build_requests, request_features, validate_requests
+from aerolag.modeling.scoring import check_outcomes, coefficients, compare, feature_importance, model_errors, score, weekly_error
+from aerolag.modeling.training import compare_depths, load_model, next_version, stored_runs, train_and_save
+from aerolag.operators.distributions import drift
+from aerolag.operators.flights import flat_columns, history_rows, holdout_rows, holdout_view, ntz_literal
+from aerolag.operators.reports import flights_at, preview, route_flights
 from aerolag.plans.common import derived_path
 from aerolag.plans.history import HISTORY_SQL, HOLDOUT_SQL
-from aerolag.session import path_exists, run_dir
-from aerolag.sources import flight_history, model_runs, prediction_requests, publish_table
+from aerolag.plans.ingest import enriched_batch
+from aerolag.schemas import REQUEST_STRING_FIELDS
+from aerolag.session import path_exists, run_dir, work_root
+from aerolag.sources import flight_history, flight_payloads, model_runs, prediction_requests, publish_table, request_outcomes, weather_payloads
 
 # The route-mean baseline trains on history before this instant and is tested
 # on the rest of the history.
@@ -39,7 +44,10 @@ def build_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation verdict per request; rejected requests, with their errors
     and body, are written to a quarantine table."""
+    work_root(spark)
     checked = validate_requests(prediction_requests(spark, data_dir), keep=("received_at", "body"))
+    # Stored once for both the quarantine and the result, with rejected bodies only.
+    checked = checked.select("request_id", "valid", "errors", "received_at", F.when(~F.col("valid"), F.col("body")).alias("body")).checkpoint()
     rejected = checked.filter(~F.col("valid")).select("request_id", "errors", "received_at", "body")
     publish_table(rejected, f"{run_dir(spark, 'quarantine')}/prediction_requests")
     return checked.select("request_id", "valid", "errors")
@@ -121,6 +129,129 @@ def served_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> Pi
     return trained.model
 
 
+def served_run(spark: SparkSession, data_dir: str, kind: str = "forest") -> Row:
+    """The logged run of the model the scoring jobs use."""
+    served_model(spark, data_dir, kind)
+    return stored_runs(spark, model_store(spark, data_dir)).filter(F.col("model_path") == promoted_path(spark, data_dir, kind)).first()
+
+
+_ERRORS = "mean_squared_error double, mean_absolute_error double, r2_score double"
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One retraining cycle: the served forest's recipe is trained on later
+    flights too, both versions are loaded from the store and tested on flights
+    that neither has seen, and the one with the smaller squared error (the
+    served one on a tie) is recorded as the live version.
+
+    :func:`live_version` reads that record. The jobs that score the holdout keep
+    the model trained on history alone, as the other may have learned from the
+    flights it would be tested on."""
+    flights, store = flight_history(spark, data_dir), model_store(spark, data_dir)
+    served = served_run(spark, data_dir).version
+    candidate = train_and_save(flights, model_runs(spark, data_dir), store, "forest", cutoff=RETRAIN_CUTOFF).version
+    versions = {"served": served, "candidate": candidate}
+    unseen = feat.feature_rows(holdout_rows(flights, RETRAIN_CUTOFF))
+    errors = model_errors([load_model(spark, store, version=v) for v in versions.values()], unseen)
+    old, new = (e.mean_squared_error for e in errors)
+    better = "candidate" if new is not None and new < old else "served"
+    promote(spark, data_dir, "live", f"{store}/models/{versions[better]}")
+    rows = [(role, version, *error, role == better) for (role, version), error in zip(versions.items(), errors, strict=True)]
+    return spark.createDataFrame(rows, f"role string, version int, test_flights bigint, {_ERRORS}, promoted boolean")
+
+
+def live_version(spark: SparkSession, data_dir: str) -> int | None:
+    """The version that the last retraining cycle promoted, if any."""
+    path = promoted_path(spark, data_dir, "live")
+    return int(path.rsplit("/", 1)[1]) if path else None
+
+
+def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest, loaded by its version, and the tracked linear model,
+    loaded by its run id, on the same newly landed flights."""
+    landed = enriched_batch(flight_payloads(spark, data_dir), weather_payloads(spark, data_dir)).filter(F.col("DepartureTimeLocal") >= ntz_literal(NEW_FLIGHTS_START))
+    times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss") for c in ("DepartureTimeLocal", "ArrivalTimeLocal")}
+    stored_form = landed.withColumns(times).withColumn("doc_id", F.concat_ws("-", "payload_id", "item_index"))
+    store, runs = model_store(spark, data_dir), [served_run(spark, data_dir, kind) for kind in ("forest", "linear")]
+    models = [load_model(spark, store, version=runs[0].version), load_model(spark, store, run_id=runs[1].run_id)]
+    errors = model_errors(models, feat.feature_rows(stored_form, feat.LINEAR_CATEGORICALS))
+    rows = [(run.model_type, run.version, run.run_id, *error) for run, error in zip(runs, errors, strict=True)]
+    return spark.createDataFrame(rows, f"model_type string, version int, run_id string, flights bigint, {_ERRORS}")
+
+
+def check_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delays predicted for service requests against those that followed."""
+    requests = prediction_requests(spark, data_dir)
+    predictions, _ = score_requests(served_model(spark, data_dir), requests)
+    return check_outcomes(predictions, requests, request_outcomes(spark, data_dir))
+
+
+def field_values(rows: DataFrame, *keep: str) -> DataFrame:
+    """The 22 request fields of each row in long form: ``field`` with its value
+    in ``number`` or ``text``."""
+    is_text = [c in REQUEST_STRING_FIELDS for c in REQUEST_COLUMNS]
+    entries = [
+        F.struct(
+            F.lit(c).alias("field"),
+            (F.lit(None) if text else F.col(c)).cast("double").alias("number"),
+            (F.col(c) if text else F.lit(None)).cast("string").alias("text"),
+        )
+        for c, text in zip(REQUEST_COLUMNS, is_text, strict=True)
+    ]
+    return rows.select(*keep, F.inline(F.array(*entries)))
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's accepted service requests have moved from the flights
+    the served model was trained on, for every model input."""
+    work_root(spark)
+    history = feat.model_inputs(history_rows(flight_history(spark, data_dir)))
+    checked = validate_requests(prediction_requests(spark, data_dir), keep=("received_at",)).filter("valid")
+    week = F.date_trunc("week", utc_date("received_at")).cast("date")
+    moved = drift(field_values(history), field_values(request_features(checked).withColumn("group", week), "group"))
+    return moved.select(F.col("group").alias("week_start"), "field", "history_values", "request_values", "drift", "unseen")
+
+
+def busiest_slot(holdout: DataFrame) -> tuple | None:
+    """A choice for the prediction page, narrowed step by step as its pickers
+    do: the route with the most flights, its latest date and that date's
+    earliest time. None if there is no flight."""
+    routes = holdout.groupBy("DepartureAirport", "ArrivalAirport").count()
+    route = preview(routes, 1, F.desc("count"), "DepartureAirport", "ArrivalAirport").first()
+    if route is None:
+        return None
+    flights = route_flights(holdout, *route[:2]).select(local_date("DepartureTimeLocal").alias("day"), time_of_day("DepartureTimeLocal").alias("time"))
+    day, time = preview(flights, 1, F.desc("day"), "time").first()
+    return *route[:2], day, time
+
+
+def predict_flight(model: PipelineModel, flights: DataFrame, departure: str, arrival: str, day: _dt.date, time: str) -> DataFrame:
+    """Predict the delay of the stored flight with this route, local departure
+    date and 'HH:mm:ss' time, and set it against the recorded one.
+
+    ``matches`` counts the flights that fit; the first stored of them is taken.
+    No row if none fits; no prediction if it lacks a model input."""
+    flat = holdout_rows(flights).select(*flat_columns(), "inserted_at")
+    fits = flights_at(route_flights(flat, departure, arrival), day, time)
+    first = F.min_by(F.struct("doc_id", "FlightNumber", "DepartureAirport", "ArrivalAirport", "DepartureTimeLocal", "ArrivalTimeLocal"), F.struct("inserted_at", "doc_id"))
+    chosen = fits.agg(first.alias("f"), F.count(F.lit(1)).alias("matches")).filter("matches > 0").select("f.*", "matches").first()
+    schema = "doc_id string, FlightNumber string, DepartureAirport string, ArrivalAirport string, DepartureTimeLocal timestamp_ntz, ArrivalTimeLocal timestamp_ntz, matches bigint"
+    page = flights.sparkSession.createDataFrame([chosen] if chosen else [], schema)
+    inputs = feat.model_inputs(flights.filter(F.col("doc_id") == (chosen.doc_id if chosen else None)))
+    p, a = F.col("prediction_delay"), F.col(feat.LABEL)
+    result = score(model, inputs, ("doc_id", feat.LABEL)).select(
+        "doc_id", round_minutes(p).alias("predicted_minutes"), round_minutes(a).alias("actual_minutes"), verdict(p, a).alias("verdict")
+    )
+    return page.join(result, "doc_id")
+
+
+def predict_selected_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction page for the last day of the busiest route."""
+    flights = flight_history(spark, data_dir)
+    chosen = busiest_slot(holdout_view(flights)) or ("", "", _dt.date(1970, 1, 1), "")
+    return predict_flight(served_model(spark, data_dir), flights, *chosen)
+
+
 def _holdout_inputs(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return feat.model_inputs(holdout_rows(flight_history(spark, data_dir)), keep=keep)
 
@@ -136,7 +267,8 @@ def score_holdout_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(predictions of accepted requests, rejected requests with errors)."""
-    checked = validate_requests(requests)
+    work_root(requests.sparkSession)
+    checked = validate_requests(requests).checkpoint()  # validated once for both results
     accepted = request_features(checked.filter(F.col("valid")).drop("valid", "errors"))
     rejected = checked.filter(~F.col("valid")).select("request_id", "errors")
     return score(model, accepted, ("request_id",)), rejected

@@ -60,6 +60,11 @@ MODEL_RUNS_DDL = (
     "logged_at timestamp"
 )
 
+REQUEST_OUTCOMES_DDL = (
+    "request_id bigint, FlightNumber string, DepartureAirport string, ArrivalAirport string, "
+    "DepartureTimeLocal string, ArrivalDelayDuration double, recorded_at timestamp"
+)
+
 TABLE_DDL = {
     "flight_history": FLIGHT_HISTORY_DDL,
     "flight_payloads": FLIGHT_PAYLOADS_DDL,
@@ -67,6 +72,7 @@ TABLE_DDL = {
     "airports": AIRPORTS_DDL,
     "prediction_requests": PREDICTION_REQUESTS_DDL,
     "model_runs": MODEL_RUNS_DDL,
+    "request_outcomes": REQUEST_OUTCOMES_DDL,
 }
 
 

@@ -7,6 +7,7 @@ from aerolag.sources.tables import (
     model_runs,
     prediction_requests,
     read_table,
+    request_outcomes,
     table_path,
     weather_payloads,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "model_runs",
     "prediction_requests",
     "read_table",
+    "request_outcomes",
     "table_path",
     "weather_payloads",
     "append_partitioned",

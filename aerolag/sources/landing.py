@@ -1,24 +1,53 @@
 """Readers of landed API responses and of the airport list in their raw
-file formats (JSON lines and CSV), with declared schemas."""
+file formats (JSON and CSV), with declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.functions.json import parse_body
 from aerolag.schemas import AIRPORTS_DDL, FLIGHT_PAYLOADS_DDL, WEATHER_PAYLOADS_DDL
+from aerolag.session import path_exists
 
 _LANDED_DDL = {"flight": FLIGHT_PAYLOADS_DDL, "weather": WEATHER_PAYLOADS_DDL}
 
 
-def read_landed(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
-    """Landed responses of one feed (``kind`` 'flight' or 'weather') from
-    parquet files or JSON lines (one response record per line, the body kept
-    as a string in ``payload``)."""
-    ddl = _LANDED_DDL[kind]
-    if fmt == "json":
-        return spark.read.schema(ddl).option("mode", "PERMISSIVE").json(path)
-    return spark.read.schema(ddl).parquet(path)
+def _landed_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """One row for each response record in a folder's files: ``file``, ``text``
+    (of the file's line, for files of lines) and the record ``r``, whose fields
+    are null where they could not be read."""
+    ddl = _LANDED_DDL[kind].replace("fetched_at timestamp", "fetched_at string")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True) if path_exists(spark, folder) else spark.createDataFrame([], "value string")
+    name = F.col("_metadata.file_path") if path_exists(spark, folder) else F.lit(None).cast("string")
+    held = files.select(name.alias("file"), "value", parse_body("value").isNotNull().alias("one"))
+    lines = F.filter(F.split("value", r"\r?\n"), lambda t: F.trim(t) != "")
+    return held.withColumn("text", F.explode(F.when(F.col("one"), F.array("value")).otherwise(lines))).select(
+        "file", "text", F.explode_outer(F.from_json("text", f"array<struct<{ddl}>>")).alias("r")
+    )
+
+
+def read_landing_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Landed responses of one feed (``kind`` 'flight' or 'weather') from a
+    folder of JSON files, as rows of that feed's table.
+
+    A record has the request data (``payload_id``, ``airport``,
+    ``request_date``, ``page`` for flights, ``fetched_at`` as UTC text,
+    ``http_status``) and the untouched response body as the string ``payload``.
+    A file holds one record, possibly over several lines, an array of them, or
+    one record a line; which, is found out for each file. What cannot be read
+    loses nothing else: a broken line costs itself and a broken file the lines
+    that are no records (see :func:`unreadable_records`). A missing or empty
+    folder gives no rows. A file is read whole by one task, so it must fit
+    there."""
+    found = _landed_records(spark, folder, kind).filter("r.payload_id IS NOT NULL").select("r.*")
+    time = F.try_to_timestamp(F.col("fetched_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
+    return found.withColumn("fetched_at", time)
+
+
+def unreadable_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """``file`` and ``text`` of what is no response record in a folder."""
+    return _landed_records(spark, folder, kind).filter("r.payload_id IS NULL").select("file", "text")
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -59,3 +59,7 @@ def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "request_outcomes")

@@ -50,6 +50,7 @@ def test_scaling_constant_unseen_and_null(spark):
     vec = out["features"].toArray()
     dep_slots = [i for i, n in enumerate(names) if n.startswith("DepartureAirport_")]
     assert all(vec[i] == 0.0 for i in dep_slots)
+    assert len(names) == len(vec) and vec[18:].sum() == 3.0  # the other three categories are known
     assert "DepartureCondition_None" in names
 
 
