@@ -70,42 +70,52 @@ class PieceModel:
         ids = np.array([self.byte_id[b] for b in character.encode()], "<u4")
         return ids.tobytes(), float(self.scores[ids].sum())
 
-    def _edges(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """For every end position the pieces that stop there: start, ids, score."""
-        ids, scores, longest = self.ids, self.scores, self.longest
-        edges: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
-        for end in range(1, len(word) + 1):
-            here = []
-            for start in range(max(0, end - longest), end):
-                i = ids.get(word[start:end])
-                if i is not None:
-                    here.append((start, (i,), float(scores[i])))
-            if word[end - 1] not in ids:
-                spelled = tuple(self.byte_id[b] for b in word[end - 1].encode())
-                here.append((end - 1, spelled, float(sum(scores[i] for i in spelled))))
-            edges.append(here)
-        return edges
+    def _stops(self, word: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
+        """The pieces that stop at an end position: start, ids, score."""
+        here = []
+        for start in range(max(0, end - self.longest), end):
+            i = self.ids.get(word[start:end])
+            if i is not None:
+                here.append((start, (i,), float(self.scores[i])))
+        if word[end - 1] not in self.ids:
+            spelled = tuple(self.byte_id[b] for b in word[end - 1].encode())
+            here.append((end - 1, spelled, float(sum(self.scores[i] for i in spelled))))
+        return here
 
-    @staticmethod
-    def _forward(edges: list) -> list[float]:
-        best = [0.0] * len(edges)
-        for end in range(1, len(edges)):
-            best[end] = max([best[start] + score for start, _, score in edges[end]])
-        return best
+    def _edges(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
+        """The piece lattice of a word, by end position."""
+        return [[], *[self._stops(word, end) for end in range(1, len(word) + 1)]]
 
     def segmentations(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first, as (score, ids)."""
-        edges = self._edges(word)
-        forward = self._forward(edges)
-        queue, found, order = [(-forward[-1], 0, len(word), 0.0, ())], [], 1
+        """The ``n`` best segmentations of a word, best first, as (score, ids).
+
+        Costs are whole numbers, so equal sums are equal, and of equal paths the
+        one nearest the start goes on: runs of one character, which have very
+        many equal segmentations, end as fast as any word. No position is left
+        more than ``n`` times, as the n best use no more ways on from it."""
+        size = len(word)
+        forward = [0] * (size + 1)
+        for end in range(1, size + 1):
+            forward[end] = min([forward[start] + _cost(score) for start, _, score in self._stops(word, end)])
+        trail: list[tuple[int, tuple[int, ...]]] = [(-1, ())]
+        queue, visits, found = [(forward[size], size, 0, 0)], [0] * (size + 1), []
         while queue and len(found) < n:
-            _, _, end, behind, ids = heapq.heappop(queue)
+            _, end, step, behind = heapq.heappop(queue)
+            if visits[end] == n:
+                continue
+            visits[end] += 1
             if end == 0:
-                found.append((behind, ids))
+                ids: list[int] = []
+                while step:
+                    step, piece = trail[step]
+                    ids += piece
+                found.append((float(self.scores[ids].sum()), tuple(ids)))
                 continue
-            for start, piece, score in edges[end]:
-                heapq.heappush(queue, (-(forward[start] + score + behind), order, start, behind + score, piece + ids))
-                order += 1
+            for start, piece, score in self._stops(word, end):
+                if visits[start] < n:
+                    trail.append((step, piece))
+                    cost = behind + _cost(score)
+                    heapq.heappush(queue, (forward[start] + cost, start, len(trail) - 1, cost))
         return found
 
     def _solve(self, word: str) -> tuple[bytes, float]:
@@ -222,8 +232,10 @@ class PieceModel:
                 ends = np.cumsum([len(h[0]) // 4 for h in held])
             size = len(held[k][0]) // 4
             at = int(ends[k]) - size
-            options = self.segmentations(" " + words[k], n)
-            turns = [(0.0, ())] + [(options[0][0] - s, ({"at": at, "removed": size, "ids": list(i)},)) for s, i in options[1:]]
+            best = tuple(np.frombuffer(held[k][0], "<u4").tolist())
+            options = [(s, i) for s, i in self.segmentations(" " + words[k], n) if i != best][: n - 1]
+            top = float(self.scores[list(best)].sum())
+            turns = [(0.0, ())] + [(max(0.0, top - s), ({"at": at, "removed": size, "ids": list(i)},)) for s, i in options]
             ranked = heapq.nsmallest(n, [(a + b, x + y) for a, x in ranked for b, y in turns], key=lambda r: r[0])
         return ids, score, [{"score": score - lost, "edits": list(edits)} for lost, edits in ranked[1:]]
 
@@ -232,6 +244,11 @@ class PieceModel:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _cost(score: float) -> int:
+    """A log probability as a whole number of tiny units."""
+    return round(-score * (1 << 40))
+
+
 def _split(text: str) -> list[str]:
     """The words of a text, each without the one space put before it; further
     spaces before a word stay with it."""
