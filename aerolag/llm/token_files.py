@@ -173,4 +173,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             )
 
     manifest = spark.read.schema(f"{_MANIFEST}, base long, width string").parquet(f"{folder}/manifest")
-    return manifest.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions stays as it is, so that files are read in parallel.
+    return manifest.repartition(max(1, manifest.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
