@@ -58,6 +58,29 @@ def _is_random(run: str, vocabulary) -> bool:
     return len(run) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(run))
 
 
+def _densest(excess: list[int]) -> list[tuple[int, int]]:
+    """The stretch of numbers with the largest sum, that of what is left on
+    either side, and so on while sums are positive. One pass finds them all:
+    a stretch joins an earlier one if that makes a larger sum than either."""
+    found: list[tuple[int, int, int, int, int]] = []  # first, end, sum before, sum at the end, last one from a smaller sum
+    total = 0
+    for k, x in enumerate(excess):
+        first, before, total = k, total, total + x
+        if x <= 0:
+            continue
+        at = len(found) - 1
+        while True:
+            while at >= 0 and found[at][2] >= before:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= total:
+                break
+            first, _, before, _, link = found[at]
+            del found[at:]
+            at = link
+        found.append((first, k + 1, before, total, at))
+    return [f[:2] for f in found]
+
+
 def _random_stretches(text: str, start: int, end: int, vocabulary) -> list[tuple[int, int]]:
     """The random strings among words that separators join to them.
 
@@ -66,27 +89,24 @@ def _random_stretches(text: str, start: int, end: int, vocabulary) -> list[tuple
     is a secret if it is long enough and has letters. The same holds for what
     is left on both sides. A part of one token is a word and adds nothing."""
     parts = [(m.start(), m.end()) for m in _PART.finditer(text, start, end)]
-    excess = []
+    excess = []  # in tenths of a character
     for a, b in parts:
         tokens = len(vocabulary.encode_ordinary(text[a:b]))
         limit = LETTERS_PER_TOKEN if text[a:b].isalpha() else CHARS_PER_TOKEN
-        excess.append(min(limit * tokens - (b - a), 0 if tokens == 1 else b - a))
-    found, todo = [], [(0, len(parts))]
-    while todo:
-        low, high = todo.pop()
-        best, total, first, stretch = 0.0, 0.0, low, None
-        for k in range(low, high):
-            if total <= 0:
-                total, first = 0.0, k
-            total += excess[k]
-            if total > best:
-                best, stretch = total, (first, k + 1)
-        if stretch:
-            a, b = parts[stretch[0]][0], parts[stretch[1] - 1][1]
-            if b - a >= SHORTEST and any(c.isalpha() for c in text[a:b]):
-                found.append((a, b))
-            todo += [(low, stretch[0]), (stretch[1], high)]
-    return found
+        excess.append(min(round(10 * limit) * tokens - 10 * (b - a), 0 if tokens == 1 else 10 * (b - a)))
+    spans = [(parts[first][0], parts[last - 1][1]) for first, last in _densest(excess)]
+    return [(a, b) for a, b in spans if b - a >= SHORTEST and any(c.isalpha() for c in text[a:b])]
+
+
+def _covered(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with those that overlap joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in spans:
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def spans_of(text: str, vocabulary) -> list[tuple[str, int, int]]:
@@ -104,11 +124,16 @@ def spans_of(text: str, vocabulary) -> list[tuple[str, int, int]]:
         if len(run) >= 32:
             found += [("hex", at + h.start(), at + h.end()) for h in _HEX.finditer(run) if len(h[0]) >= 32]
         runs.append((at, m.end()))
-    base = sorted((s, e) for _, s, e in found)
+    base, at = _covered(sorted((s, e) for _, s, e in found)), 0
     for start, end in runs:
-        # What no other secret and no known digest or identifier covers.
-        taken = [(s, e) for s, e in base if s < end and e > start]
-        taken = sorted(taken + [m.span() for m in _KNOWN.finditer(text, start, end)])
+        # What no other secret and no known digest or identifier covers. Both
+        # lists are in order, so each is walked once.
+        while at < len(base) and base[at][1] <= start:
+            at += 1
+        until = at
+        while until < len(base) and base[until][0] < end:
+            until += 1
+        taken = sorted(base[at:until] + [m.span() for m in _KNOWN.finditer(text, start, end)])
         if not taken and _is_random(text[start:end], vocabulary):
             found.append(("random", start, end))
             continue
