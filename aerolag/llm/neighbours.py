@@ -168,19 +168,26 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     compared and none is stored twice.
 
     Centres are fitted on a bounded sample of each space, but every vector is
-    indexed. A cluster is indexed in one task; its size follows ``CLUSTER``
-    unless very many different vectors lie in one narrow direction. Its
-    searches are dealt to as many tasks as they need."""
-    sizes = {r.space: r.n for r in vectors.groupBy("space").agg(F.count(F.lit(1)).alias("n")).collect()}
+    indexed. A space of fewer than ``CLUSTER`` vectors is one cluster and is not
+    sampled, so any number of small spaces never leaves the executors. A cluster
+    is indexed in one task; its size follows ``CLUSTER`` unless very many
+    different vectors lie in one narrow direction, or a space has more than
+    ``FIT_ROWS * CLUSTER`` of them. Its searches are dealt to as many tasks as
+    they need."""
+    spark = vectors.sparkSession
+    sizes = {r.space: r.n for r in vectors.groupBy("space").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= CLUSTER).collect()}
+    large = vectors.join(F.broadcast(spark.createDataFrame([(s,) for s in sizes], "space string")), "space", "left_semi")
     draw = F.row_number().over(Window.partitionBy("space").orderBy(F.xxhash64("vec_id")))
-    sample = vectors.withColumn("draw", draw).filter(F.col("draw") <= FIT_ROWS).select("space", "vec_id", "embedding", "draw").toPandas()
+    sample = large.withColumn("draw", draw).filter(F.col("draw") <= FIT_ROWS).select("space", "vec_id", "embedding", "draw").toPandas()
     centres = {s: fit_centres(_unit(_matrix(g.embedding)), 1 + sizes[s] // CLUSTER) for s, g in sample.groupby("space")}
     audited = {s: (g.vec_id.to_numpy(), _unit(_matrix(g.embedding))) for s, g in sample[sample.draw <= AUDITED].groupby("space")}
 
     def assign(count: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for space, rows in batch.groupby("space"):
+                small = ~batch.space.isin(centres)
+                yield batch[small].assign(cluster=0, home=0)
+                for space, rows in batch[~small].groupby("space"):
                     near = np.argsort(-(_unit(_matrix(rows.embedding)) @ centres[space].T), axis=1)[:, :count]
                     for k in range(near.shape[1]):
                         yield rows.assign(cluster=near[:, k], home=near[:, 0])
@@ -215,8 +222,8 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     lists = clusters.groupBy("space", "cluster").applyInPandas(build, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.flatten(F.collect_list("near")).alias("near"))
     index = clusters.join(united, "vec_id").checkpoint()
-    true = {r.space: r.n for r in vectors.mapInPandas(count_all, "space string, n long").groupBy("space").agg(F.sum("n").alias("n")).collect()}
-    tested = vectors.sparkSession.createDataFrame([(int(i), s) for s, (ids, _) in audited.items() for i in ids], "src long, space string")
+    true = {r.space: r.n for r in large.select(vectors.columns).mapInPandas(count_all, "space string, n long").groupBy("space").agg(F.sum("n").alias("n")).collect()}
+    tested = spark.createDataFrame([(int(i), s) for s, (ids, _) in audited.items() for i in ids], "src long, space string")
 
     asked = clusters.filter("cluster = home").select("vec_id", "space", "embedding", "cluster")
     done, links, starts = asked.select("vec_id", "cluster"), None, 1
@@ -253,18 +260,22 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
 
     Only vectors of equal labels are compared. A null label, a vector that is
     null or zero, and one with null or non-finite components link with nothing,
-    as do vectors of different lengths. Equal vectors are indexed once, so a
+    as do vectors of different lengths. Rows that repeat an id with another label
+    or vector are compared, counted and grouped apart. Equal vectors are indexed once, so a
     group of copies costs one search; their links are counted from its size."""
     work_root(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<float>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)
     good = rows.filter(usable & F.col("vec_id").isNotNull()).withColumn("space", F.concat_ws(":", F.col("label").cast("string"), F.size("embedding")))
-    single = good.groupBy("space", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    links = near_vectors(single.withColumnRenamed("first", "vec_id"), threshold)
-    near = links.join(single.select(F.col("first").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("first")).agg(F.sum("copies").alias("near"))
-    groups = connected_components(links).withColumnRenamed("id", "first")
-    known = single.join(near, "first", "left").join(groups, "first", "left")
+    # Links are between numbered vectors, not ids: an id may stand for several.
+    single = good.groupBy("space", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    single = single.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    links = near_vectors(single.select(F.col("node").alias("vec_id"), "space", "embedding"), threshold)
+    near = links.join(single.select(F.col("node").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("near"))
+    groups = connected_components(links).toDF("node", "component").checkpoint()
+    lowest = groups.join(single.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    known = single.join(near, "node", "left").join(groups.join(lowest, "component"), "node", "left")
     known = known.select("space", "embedding", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
     linked = good.join(known, ["space", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.filter(~usable | F.col("vec_id").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
