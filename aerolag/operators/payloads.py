@@ -229,10 +229,12 @@ def exploded_weather_readings(payloads: DataFrame) -> DataFrame:
     """Typed hourly readings of every counting weather payload, plus one
     marker row (null ``hour_index``) for a counting payload without hours.
     Narrow: no shuffle."""
-    return _typed_readings(_explode_counting(payloads, WEATHER_DAY_KEY, weather_hours, "hour_index", "hour"))
+    return typed_readings(_explode_counting(payloads, WEATHER_DAY_KEY, weather_hours, "hour_index", "hour"))
 
 
-def _typed_readings(exploded: DataFrame) -> DataFrame:
+def typed_readings(exploded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings of exploded hours (``hour_index``, ``hour``); ``keep``
+    carries further columns through."""
     h = F.col("hour")
     return exploded.select(
         "airport",
@@ -249,6 +251,7 @@ def _typed_readings(exploded: DataFrame) -> DataFrame:
         F.col("hour_index").cast("int").alias("hour_index"),
         "request_date",
         "fetched_at",
+        *keep,
     )
 
 
@@ -262,7 +265,7 @@ def weather_readings(payloads: DataFrame, latest_only: bool = True) -> DataFrame
         exploded = latest.select(
             "payload_id", *WEATHER_DAY_KEY, "fetched_at", F.posexplode("elements").alias("hour_index", "hour")
         )
-        return _typed_readings(exploded)
+        return typed_readings(exploded)
     exploded = exploded_weather_readings(payloads)
     return exploded.filter(F.col("hour_index").isNotNull()).dropDuplicates(["payload_id", "hour_index"])
 

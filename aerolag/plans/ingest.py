@@ -13,6 +13,7 @@ from aerolag.functions.times import local_date, parse_reading_time, utc_date
 from aerolag.functions.json import leaf, parse_body
 from aerolag.operators import payloads as pops
 from aerolag.operators.flights import flat_flight_view
+from aerolag.operators.versions import daily_changes, flight_versions
 from aerolag.operators.weather import enrich_flights, weather_request_keys as request_keys
 from aerolag.plans.common import derived_path
 from aerolag.session import path_exists, run_dir
@@ -165,6 +166,19 @@ def resume_ingest(flight_pl: DataFrame, weather_pl: DataFrame, table_path: str,
     return appended
 
 
+def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads of all days on which anything landed, and what each changed.
+
+    The flight table is written with the days for which each row holds, so it
+    is current after every day's load: refetched pages replace their earlier
+    rows and late weather reaches stored flights. ``flights_after`` reads it as
+    of any day."""
+    flights, weather = flight_payloads(spark, data_dir), weather_payloads(spark, data_dir)
+    path = publish_table(flight_versions(flights, weather), f"{run_dir(spark, 'daily-loads')}/flights")
+    landed = flights.select("fetched_at").union(weather.select("fetched_at")).filter(F.col("fetched_at").isNotNull())
+    return daily_changes(spark.read.parquet(path), landed.select(utc_date("fetched_at").alias("run_date")).distinct())
+
+
 def quarantine_flight_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected payloads and items with their reason, written as a quarantine table."""
     rejected = pops.quarantine_flight_payloads(flight_payloads(spark, data_dir))
