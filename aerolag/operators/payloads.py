@@ -217,6 +217,13 @@ def flight_records(items: DataFrame, keep: tuple[str, ...] = (), formula: str =
     )
 
 
+def not_arrived(items: DataFrame) -> DataFrame:
+    """Flight items without an actual arrival that are not cancelled either; a
+    missing status does not cancel a flight."""
+    arrival, status = (_text(F.col("item"), p) for p in ("$.Arrival.ActualTimeLocal.DateTime", "$.FlightStatus.Code"))
+    return items.filter(arrival.isNull() & ~status.eqNullSafe("CNL"))
+
+
 def flatten_flight_payloads(payloads: DataFrame, keep: tuple[str, ...] = (), formula: str = "reference") -> DataFrame:
     """Landed flight-status responses to one typed record per flight item of
     the latest counting fetch of each page. ``keep`` carries extra payload

@@ -55,6 +55,24 @@ def avg_delay_by_airport(history: DataFrame, names: DataFrame, code_col: str) ->
     return grouped.join(lookup, "airport", "left").select("airport", "name", "flights", "avg_delay_minutes")
 
 
+def arrival_punctuality(history: DataFrame) -> DataFrame:
+    """Actual against scheduled arrival per arrival airport.
+
+    The stored delay label is the scheduled arrival minus the effective
+    departure, so departure plus label gives the schedule back. A label of 0, or
+    none, or no arrival time means that no arrival is known. A flight is late
+    from 15 minutes on; early ones lower the mean."""
+    label = F.col("ArrivalDelayDuration")
+    since_departure = F.timestamp_diff("SECOND", F.col("DepartureTimeLocal"), F.col("ArrivalTimeLocal"))
+    late = F.when(label != 0, (since_departure - label) / 60.0)
+    return history.groupBy("ArrivalAirport").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(late).alias("arrived"),
+        F.count_if(late >= 15).alias("late_flights"),
+        F.avg(late).alias("avg_delay_minutes"),
+    )
+
+
 def avg_delay_by_condition(history: DataFrame, side: str) -> DataFrame:
     """Mean delay per exact condition text at one end ('Departure' or 'Arrival')."""
     return _mean_delay_by(history, f"{side}Condition", "condition")

@@ -20,7 +20,9 @@ from aerolag.modeling.scoring import check_outcomes, coefficients, compare, feat
 from aerolag.modeling.training import compare_depths, load_model, next_version, stored_runs, train_and_save
 from aerolag.operators.distributions import drift
 from aerolag.operators.flights import flat_columns, history_rows, holdout_rows, holdout_view, ntz_literal
+from aerolag.operators.payloads import flight_items, flight_records, not_arrived, weather_readings
 from aerolag.operators.reports import flights_at, preview, route_flights
+from aerolag.operators.weather import enrich_flights
 from aerolag.plans.common import derived_path
 from aerolag.plans.history import HISTORY_SQL, HOLDOUT_SQL
 from aerolag.plans.ingest import enriched_batch
@@ -166,19 +168,39 @@ def live_version(spark: SparkSession, data_dir: str) -> int | None:
     return int(path.rsplit("/", 1)[1]) if path else None
 
 
+def _stored_form(landed: DataFrame) -> DataFrame:
+    """Newly landed flights in the form of stored ones, which the model inputs
+    are made from: local times as text, and both numbers as their ``doc_id``."""
+    times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss") for c in ("DepartureTimeLocal", "ArrivalTimeLocal")}
+    return landed.withColumns(times).withColumn("doc_id", F.struct("payload_id", "item_index"))
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest, loaded by its version, and the tracked linear model,
     loaded by its run id, on the same newly landed flights."""
     landed = enriched_batch(flight_payloads(spark, data_dir), weather_payloads(spark, data_dir)).filter(F.col("DepartureTimeLocal") >= ntz_literal(NEW_FLIGHTS_START))
-    times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss") for c in ("DepartureTimeLocal", "ArrivalTimeLocal")}
-    stored_form = landed.withColumns(times).withColumn("doc_id", F.concat_ws("-", "payload_id", "item_index"))
     store, runs = model_store(spark, data_dir), [served_run(spark, data_dir, kind) for kind in ("forest", "linear")]
     models = [load_model(spark, store, version=runs[0].version), load_model(spark, store, run_id=runs[1].run_id)]
-    errors = model_errors(models, feat.feature_rows(stored_form, feat.LINEAR_CATEGORICALS))
+    errors = model_errors(models, feat.feature_rows(_stored_form(landed), feat.LINEAR_CATEGORICALS))
     rows = [(run.model_type, run.version, run.run_id, *error) for run, error in zip(runs, errors, strict=True)]
     return spark.createDataFrame(rows, f"model_type string, version int, run_id string, flights bigint, {_ERRORS}")
 
 
+def predict_open_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted delay, in seconds, of every landed flight that has not
+    arrived yet, from the latest flight and weather responses.
+
+    Flights that lack a numeric input keep a row without a prediction. The
+    predictions are written as a table and returned from it."""
+    waiting = flight_records(not_arrived(flight_items(flight_payloads(spark, data_dir))))
+    flights = enrich_flights(waiting, weather_readings(weather_payloads(spark, data_dir)))
+    shown = ("FlightNumber", "DepartureAirport", "ArrivalAirport", "DepartureTimeLocal")
+    inputs = feat.model_inputs(_stored_form(flights), keep=shown)
+    scored = score(served_model(spark, data_dir), inputs, ("doc_id", *shown))
+    path = publish_table(scored.select("doc_id.*", *shown, "prediction_delay"), f"{run_dir(spark, 'predictions')}/open_flights")
+    return spark.read.parquet(path)
+
+
 def check_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays predicted for service requests against those that followed."""
     requests = prediction_requests(spark, data_dir)

@@ -41,6 +41,11 @@ def avg_delay_by_departure_airport(spark: SparkSession, data_dir: str) -> DataFr
     return ops.avg_delay_by_airport(_history(spark, data_dir), _names(spark, data_dir), "DepartureAirport")
 
 
+def arrival_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late flights really arrive at each airport."""
+    return ops.arrival_punctuality(_history(spark, data_dir))
+
+
 def avg_delay_by_departure_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.avg_delay_by_condition(_history(spark, data_dir), "Departure")
 
@@ -161,6 +166,17 @@ AVG_DELAY_BY_ARRIVAL_AIRPORT_SQL = _avg_by_airport_sql("ArrivalAirport")
 AVG_DELAY_BY_DEPARTURE_AIRPORT_SQL = _avg_by_airport_sql("DepartureAirport")
 
 
+ARRIVAL_PUNCTUALITY_SQL = f"""
+WITH known AS (
+  SELECT ArrivalAirport, CASE WHEN ArrivalDelayDuration <> 0 THEN
+    (epoch(ArrivalTimeLocal) - (epoch(DepartureTimeLocal) + ArrivalDelayDuration)) / 60 END AS late
+  FROM ({HISTORY_SQL}))
+SELECT ArrivalAirport, count(*) AS flights, count(late) AS arrived,
+  count(*) FILTER (late >= 15) AS late_flights, avg(late) AS avg_delay_minutes
+FROM known GROUP BY ArrivalAirport
+"""
+
+
 def _avg_by_condition_sql(side: str) -> str:
     return f"""
 SELECT {side}Condition AS condition, count(*) AS flights, avg(ArrivalDelayMinutes) AS avg_delay_minutes

@@ -4,6 +4,7 @@ followed."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from aerolag.modeling.scoring import check_outcomes, model_errors
 from aerolag.modeling.training import load_model, stored_runs
 from aerolag.operators.flights import holdout_rows, holdout_view
 from aerolag.plans import modeling
-from aerolag.sources import flight_history, model_runs
+from aerolag.sources import flight_history, flight_payloads, model_runs
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +96,23 @@ def test_request_predictions_are_the_scored_ones(spark, small_dir):
     scored = {r.request_id: r.prediction_delay for r in modeling.score_prediction_requests(spark, small_dir).collect()}
     checked = modeling.check_request_predictions(spark, small_dir).collect()
     assert checked and all(scored[r.request_id] == r.predicted_delay >= 0 for r in checked)
+
+
+def test_open_flights_are_predicted_from_the_latest_responses(spark, small_dir):
+    latest = {}
+    for p in flight_payloads(spark, small_dir).filter("http_status = 200").collect():
+        try:
+            flights = json.loads(p.payload)["FlightStatusResource"]["Flights"]["Flight"]
+        except (TypeError, ValueError, KeyError):
+            continue
+        page = p.airport, p.request_date, p.page
+        latest[page] = max(latest.get(page, ()), (p.fetched_at, p.payload_id, flights if isinstance(flights, list) else [flights]), key=lambda f: f[:2])
+    waiting = {
+        (payload_id, i)
+        for _, payload_id, flights in latest.values()
+        for i, f in enumerate(flights)
+        if not f["Arrival"].get("ActualTimeLocal") and f.get("FlightStatus", {}).get("Code") != "CNL"
+    }
+    found = modeling.predict_open_flights(spark, small_dir).collect()
+    assert waiting and {(r.payload_id, r.item_index) for r in found} == waiting and len(found) == len(waiting)
+    assert any(r.prediction_delay is not None for r in found) and all(r.prediction_delay is None or r.prediction_delay >= 0 for r in found)
