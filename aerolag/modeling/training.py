@@ -85,7 +85,8 @@ def forest_estimator(
 
 
 def linear_estimator() -> LinearRegression:
-    """Ordinary least squares with intercept and no penalty."""
+    """Ordinary least squares with intercept and no penalty. The run log tells
+    whether the fit converged."""
     return LinearRegression(
         featuresCol=FEATURES, labelCol=LABEL, regParam=0.0, elasticNetParam=0.0, fitIntercept=True, maxIter=200
     )
@@ -187,6 +188,10 @@ def train_and_save(
     run_id = uuid.uuid4().hex
     params = {"trees": FOREST_TREES, "seed": FOREST_SEED, "max_depth": max_depth} if kind == "forest" else {"fit_intercept": True}
     params["test_size"] = TEST_SHARE
+    if kind == "linear":
+        # An iterative fit that used up its iterations has not converged.
+        params["iterations"] = fitted.summary.totalIterations
+        params["converged"] = params["iterations"] < estimator.getMaxIter()
     _log_run(
         spark,
         store,

@@ -116,3 +116,10 @@ def test_open_flights_are_predicted_from_the_latest_responses(spark, small_dir):
     found = modeling.predict_open_flights(spark, small_dir).collect()
     assert waiting and {(r.payload_id, r.item_index) for r in found} == waiting and len(found) == len(waiting)
     assert any(r.prediction_delay is not None for r in found) and all(r.prediction_delay is None or r.prediction_delay >= 0 for r in found)
+
+
+def test_the_run_log_tells_whether_the_linear_fit_converged(spark, small_dir):
+    run_id = modeling.train_linear_model(spark, small_dir).first().run_id
+    run = stored_runs(spark, modeling.model_store(spark, small_dir)).filter(F.col("run_id") == run_id).first()
+    params = json.loads(run.params)
+    assert params["converged"] == (params["iterations"] < 200)
