@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.plans import ingest
 from aerolag.session import path_exists
 from aerolag.sources import flight_payloads, weather_payloads
-from aerolag.sources.landing import read_landing_files, unreadable_records
+from aerolag.sources.landing import _landed_records, read_landing_files, unreadable_records
 
 BODY = '{"a": "Zürich\\u0020–  Genève",\r\n\t"b": [1, 2]}\n'  # made up, with line breaks and accents
 
@@ -46,6 +46,27 @@ def test_files_of_every_layout_are_read(spark, scratch):
     assert any(r.text.startswith('{"payload_id": 5') for r in lost) and {r.file.rsplit("/")[-1] for r in lost} == {"lines.txt", "broken.json"}
 
 
+def test_large_files_of_lines_are_read_in_parts(spark, scratch):
+    """Made-up files: many lines with a broken one in front, and an array with
+    one record a line, both larger than what one task reads."""
+    records = [json.dumps(_record(i)) for i in range(400)]
+    for name, text in {"lines.json": "\r\n".join(['{"payload_id": 5, "airp', *records]), "array.json": "[\n" + ",\n".join(records) + "\n]\n"}.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16384")
+    try:
+        read = _landed_records(spark, scratch, "flight").select("file", "r.*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(key, before)
+    for name in ("lines.json", "array.json"):
+        rows = [r for r in read if r.file.endswith(name) and r.payload_id is not None]
+        assert sorted(r.payload_id for r in rows) == list(range(400)) and {r.payload for r in rows} == {BODY}
+    tasks = [r.task for r in read if r.file.endswith("lines.json")]
+    assert max(map(tasks.count, set(tasks))) < 200
+
+
 def test_an_empty_folder_appends_nothing(spark, scratch, tmp_path):
     (tmp_path / "flights").mkdir()
     assert ingest.ingest_landing_files(spark, f"{scratch}/flights", f"{scratch}/missing", f"{scratch}/table").count() == 0
