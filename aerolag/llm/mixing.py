@@ -3,7 +3,7 @@ of all tokens (iterative proportional fitting)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,6 @@ from aerolag.llm.quality import Texts, _groups
 from aerolag.session import run_dir, work_root
 
 TOPICS = 8
-#: Documents that topics are found on, those with the smallest hashed ids.
-TOPIC_ROWS = 4000
 #: A target share is the natural share to this power, made to sum to 1: below
 #: 1, large categories give way to small ones.
 TEMPERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
@@ -24,6 +22,10 @@ TEMPERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 BUDGET = 0.7
 
 _BINS = 2048
+#: A stored word count: the word's cell and its damped count.
+_ENTRY = np.dtype([("cell", "<u2"), ("value", "<f2")])
+#: Parts of documents are added up in whole numbers of this fraction.
+_WHOLE = float(1 << 30)
 
 
 def _bags(texts: Texts) -> np.ndarray:
@@ -38,36 +40,89 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def find_topics(docs: DataFrame, topics: int = TOPICS, rows: int = TOPIC_ROWS) -> np.ndarray:
-    """Topic centres over hashed words, by spherical k-means on a bounded
-    sample; the last row weighs the words by how few documents have them."""
+def _entries(bags: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stored bags in small groups: the text, cell and value of each entry."""
+    for start in range(0, len(bags), 1000):
+        held = bags.slice(start, 1000).to_pylist()
+        entries = np.frombuffer(b"".join(held), _ENTRY)
+        owner = np.repeat(np.arange(len(held)), [len(h) // _ENTRY.itemsize for h in held])
+        yield owner, entries["cell"].astype(np.int64), entries["value"].astype(float)
+
+
+def _totals(bags: DataFrame, size: int, count: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``count`` over all stored bags, which it gets in groups. It
+    returns ``size`` whole numbers, so their sum is the same in any order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for group in _entries(batch.column(0)):
+                total += count(*group)
+        at = total.nonzero()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "total"])
+
+    found = np.zeros(size, np.int64)
+    for at, total in bags.mapInArrow(run, "at long, total long").groupBy("at").agg(F.sum("total")).collect():
+        found[at] = total
+    return found
+
+
+def _store_bags(docs: DataFrame, path: str) -> DataFrame:
+    """The word counts of every document that has words, as a table at ``path``."""
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in _groups(batch.column("text").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array([b.astype(np.float16).tobytes() for b in _bags(Texts(group))])], ["bag"])
-
-    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = sorted(r for b in batches for r in b.column(0).to_pylist())
-        if not held:
-            return
-        data = np.frombuffer(b"".join(held), np.float16).reshape(-1, _BINS).astype(np.float32)
-        rare = np.log((1 + len(data)) / (1 + (data > 0).sum(0))).astype(np.float32)
-        data = _unit(data * rare)
-        centres = data[np.random.default_rng(0).choice(len(data), topics, replace=len(data) < topics)]
-        for _ in range(15):
-            near = (data @ centres.T).argmax(1)
-            centres = np.stack([data[near == k].sum(0) if (near == k).any() else centres[k] for k in range(topics)])
-            centres = _unit(centres)
-        yield pa.RecordBatch.from_arrays([pa.array([np.vstack([centres, rare]).astype(np.float32).tobytes()])], ["centres"])
-
-    draw = F.xxhash64(F.col("doc_id"), F.lit("topics"))
-    last = docs.select(draw.alias("draw")).orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
-    if last is None:
+                held = _bags(Texts(group))
+                owner, cell = held.nonzero()
+                entries = np.empty(len(cell), _ENTRY)
+                entries["cell"], entries["value"] = cell, held[owner, cell]
+                ends = np.cumsum(np.bincount(owner, minlength=len(held)))
+                parts = [entries[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True) if b > a]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["bag"])
+
+    docs.select("text").mapInArrow(bags, "bag binary").write.parquet(path)
+    return docs.sparkSession.read.schema("bag binary").parquet(path)
+
+
+def find_topics(docs: DataFrame, topics: int = TOPICS, turns: int = 15) -> np.ndarray:
+    """Topic centres over hashed words, by spherical k-means on all documents;
+    the last row weighs the words by how few documents have them.
+
+    The centres start as different documents, drawn by a hash. In every turn
+    the tasks add up their own documents, and only the sums for each topic and
+    word leave them."""
+    bags = _store_bags(docs, f"{run_dir(docs.sparkSession, 'topics')}/bags")
+    draw = F.xxhash64("bag", F.lit("topics"))
+    first = [r.draw for r in bags.groupBy(F.pmod(draw, F.lit(topics))).agg(F.min(draw).alias("draw")).collect()]
+    if not first:
         return np.zeros((topics + 1, _BINS), np.float32)
-    sample = docs.filter(draw <= last).select("text").mapInArrow(bags, "bag binary")
-    found = sample.repartition(1).mapInArrow(cluster, "centres binary").collect()
-    return np.frombuffer(found[0][0], np.float32).reshape(-1, _BINS)
+    having = _totals(bags, _BINS, lambda owner, cell, value: np.bincount(cell, minlength=_BINS))
+    rare = np.log((1 + bags.count()) / (1 + having))
+    centres = np.zeros((topics, _BINS))
+    starts = sorted(r.bag for r in bags.filter(draw.isin(first)).groupBy(draw).agg(F.first("bag").alias("bag")).collect())
+    for k in range(topics):
+        entries = np.frombuffer(starts[k % len(starts)], _ENTRY)
+        centres[k, entries["cell"]] = entries["value"] * rare[entries["cell"]]
+    centres = _unit(centres)
+
+    def members(centres: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        def count(owner: np.ndarray, cell: np.ndarray, value: np.ndarray) -> np.ndarray:
+            value *= rare[cell]
+            near = np.stack([np.bincount(owner, value * centre[cell]) for centre in centres]).argmax(0)
+            value /= np.maximum(np.sqrt(np.bincount(owner, value * value)), 1e-12)[owner]
+            return np.bincount(near[owner] * _BINS + cell, np.rint(value * _WHOLE), topics * _BINS).astype(np.int64)
+
+        return count
+
+    before = None
+    for _ in range(turns):
+        sums = _totals(bags, topics * _BINS, members(centres)).reshape(topics, _BINS)
+        if before is not None and np.array_equal(sums, before):
+            break  # no document has changed its topic
+        before = sums
+        centres = np.where(sums.any(1, keepdims=True), _unit(sums / _WHOLE), centres)
+    return np.vstack([centres, rare]).astype(np.float32)
 
 
 def topic_and_words(text: Column, centres: np.ndarray) -> Column:
