@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ from aerolag.modeling.features import (
     fit_preprocessing,
     split_rows,
 )
+from aerolag.modeling.forest import ForestRegressor
 from aerolag.modeling.metrics import regression_metrics
 from aerolag.operators.flights import history_rows
 from aerolag.session import path_exists
@@ -64,14 +65,15 @@ class TrainedModel:
 
 def forest_estimator(
     max_depth: int = FOREST_DEPTH, trees: int = FOREST_TREES, seed: int = FOREST_SEED, split_features: str = "all"
-) -> RandomForestRegressor:
+) -> ForestRegressor:
     """The served recipe: 100 bootstrapped trees, seed 42.
 
-    Every split considers all inputs unless ``split_features`` says otherwise. Node ids are
-    cached and checkpointed (to the session's checkpoint folder) so deep trees
-    do not rebuild long lineages, and a larger aggregation buffer lets each
-    pass over the data grow more nodes."""
-    return RandomForestRegressor(
+    Every split considers all inputs unless ``split_features`` says otherwise.
+    For forests that Spark's own fit grows, node ids are cached and checkpointed
+    (to the session's checkpoint folder) so deep trees do not rebuild long
+    lineages, and a larger aggregation buffer lets each pass over the data grow
+    more nodes."""
+    return ForestRegressor(
         featuresCol=FEATURES,
         labelCol=LABEL,
         numTrees=trees,
