@@ -33,7 +33,10 @@ from aerolag.modeling.forest import ForestRegressor
 from aerolag.modeling.metrics import regression_metrics
 from aerolag.operators.flights import history_rows
 from aerolag.session import path_exists
-from aerolag.sources.tables import spread
+from aerolag.sources.tables import spread_rows
+
+#: Feature vectors that a training task holds at most, about.
+TASK_ROWS = 250_000
 
 FOREST_TYPE = "RandomForestRegressor"
 LINEAR_TYPE = "LinearRegression"
@@ -100,7 +103,7 @@ def prepared_rows(rows: DataFrame, categoricals: tuple[str, ...], fit_on: str =
     split = split_rows(rows, SPLIT_SEED, TEST_SHARE)
     fit_rows = split if fit_on == "all" else split.filter(~F.col("is_test"))
     prep = fit_preprocessing(fit_rows, categoricals)
-    return prep, prep.transform(split)
+    return prep, prep.transform(spread_rows(split, TASK_ROWS))
 
 
 def stored_runs(spark, store: str) -> DataFrame | None:
@@ -159,7 +162,7 @@ def train_and_save(
         raise FileExistsError(f"model {path} already exists")
 
     prep, data = prepared_rows(rows, categoricals, fit_on)
-    data = spread(data.select("doc_id", LABEL, FEATURES, "is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.select("doc_id", LABEL, FEATURES, "is_test").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.filter(~F.col("is_test"))
         test = data.filter(F.col("is_test"))
@@ -225,7 +228,7 @@ def compare_depths(flights: DataFrame, depths: tuple[int, ...], split_features:
     spark = flights.sparkSession
     rows = feature_rows(history_rows(flights), FOREST_CATEGORICALS)
     prep, data = prepared_rows(rows, FOREST_CATEGORICALS)
-    data = spread(data.select("doc_id", LABEL, FEATURES, "is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.select("doc_id", LABEL, FEATURES, "is_test").persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
         train = data.filter(~F.col("is_test"))

@@ -37,6 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_rows(df: DataFrame, most: int) -> DataFrame:
+    """Like :func:`spread`, with about ``most`` rows in a partition at most,
+    for rows that become much larger than they are in their files."""
+    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // most))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_history")
 

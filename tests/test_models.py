@@ -145,3 +145,12 @@ def test_route_means_by_hand(spark):
     flights = spark.createDataFrame(rows, "DepartureAirport string, ArrivalAirport string, ArrivalCondition string, ArrivalDelayMinutes double")
     found = {tuple(r) for r in route_condition_delay(flights).collect()}
     assert found == {("A", "B", "Sunny", 2, 15.0, 30.0), ("A", "B", "Rain", 1, 30.0, 30.0)}
+
+
+def test_training_rows_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from aerolag.modeling import training
+
+    monkeypatch.setattr(training, "TASK_ROWS", 50)
+    _, data = training.prepared_rows(_rows(spark, n=1000).coalesce(1), feat.FOREST_CATEGORICALS)
+    held = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1000 and max(held) <= 100
