@@ -1,10 +1,11 @@
 """The prefix trie of conversations: which first turns they share.
 
-The trie is kept compacted, as a table of its branching points and ends, and
-found by hash: each node is stored under one prefix of the path to it, at the
-"two-fattest" depth of its edge (a z-fast trie). Where a conversation leaves
-the trie is then found by binary search over depths, one table lookup a step.
-A prefix is known by two 64-bit hashes of its turns.
+Every conversation has a row for each number of first turns; a node of the trie is
+what has equal first turns, known by two 64-bit hashes of them. The conversation
+with the smallest id that passes a node owns it. So a conversation owns the lower
+end of its own path, every node has one owner, and what lies below a node is what
+its conversations own from there on: sums over subtrees are running totals along
+the conversations, then one aggregation.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.operators.totals import running_totals
@@ -39,102 +40,21 @@ def number_turns(conversations: DataFrame) -> DataFrame:
 
 
 def paths(turns: DataFrame) -> DataFrame:
-    """``(conv_id, length, path)`` for each conversation of numbered turns.
+    """``(conv_id, depth, a, b, turn_a, turn_b, chars)`` for each numbered turn.
 
-    ``path[d]`` stands for its first d turns: ``a`` and ``b`` identify their
-    roles and texts, ``chars`` is the length of the texts. The hashes of single
-    turns include their depth and are combined by exclusive or, so a long
-    conversation is hashed in parts; its path, 24 bytes a turn, is one row."""
+    ``a`` and ``b`` identify the roles and texts of all turns up to it, ``turn_a``
+    and ``turn_b`` its own; ``chars`` is the length of its text. The hashes of
+    single turns include their depth and are combined by exclusive or, so a long
+    conversation is hashed in parts."""
     top = F.col("depth") == 0
     hashed = turns.select(
         "conv_id",
         "depth",
         F.when(top, F.lit(0)).otherwise(F.xxhash64("depth", "role", "text")).alias("turn_a"),
         F.when(top, F.lit(0)).otherwise(F.xxhash64("text", "role", "depth")).alias("turn_b"),
-        F.length("text").cast("long").alias("length"),
+        F.length("text").cast("long").alias("chars"),
     )
-    found = running_totals(hashed, ["conv_id"], [F.col("depth")], {"chars": F.col("length")}, {"a": F.col("turn_a"), "b": F.col("turn_b")})
-    steps = F.array_sort(F.collect_list(F.struct("depth", "a", "b", "chars")))
-    path = F.transform(steps, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"), s["chars"].alias("chars")))
-    return found.groupBy("conv_id").agg(F.max("depth").alias("length"), path.alias("path"))
-
-
-def _fattest(low: Column, high: Column) -> Column:
-    """The number in (low, high] that the largest power of two divides."""
-    bits = F.length(F.bin(low.bitwiseXOR(high))) - 1
-    return F.call_function("shiftleft", F.call_function("shiftright", high, bits), bits)
-
-
-def _at(depth: Column) -> Column:
-    """The path's entry at a depth, null beyond its end."""
-    return F.get("path", depth.cast("int"))
-
-
-def locate(nodes: DataFrame, queries: DataFrame, longest: int) -> DataFrame:
-    """Where each conversation in ``queries`` (see :func:`paths`) leaves the
-    trie: ``leaves`` is the number of first turns that the trie has, ``edge``
-    the lower end of the edge on which it leaves (null at the root).
-
-    The search keeps the depths (low, high] in which the last matching node can
-    be stored. It looks up the prefix at the two-fattest depth between them: if
-    a node is stored there, the search goes on below that node, else above. The
-    conversation leaves on that node's edge or on one that starts there."""
-    below_top = F.slice("path", (F.col("top") + 2).cast("int"), (F.col("depth") - F.col("top")).cast("int"))
-    edges = nodes.filter("depth > 0").select(F.struct("node", "depth", "top", below_top.alias("turns")).alias("found"), "path", _fattest(F.col("top"), F.col("depth")).alias("handle"), (F.col("top") + 1).alias("first"))
-    stored, first = (edges.select("found", F.col(k).alias("probe"), _at(F.col(k)).alias("key")) for k in ("handle", "first"))
-    zero, none = F.lit(0).cast("long"), F.lit(None).cast(edges.schema["found"].dataType)
-    state, hit = queries.select("*", zero.alias("low"), F.col("length").alias("high"), none.alias("edge")), F.col("found").isNotNull()
-    for _ in range(longest.bit_length()):
-        probe = F.when(F.col("low") < F.col("high"), _fattest(F.col("low"), F.col("high")))
-        state = state.withColumn("probe", probe).withColumn("key", _at(F.col("probe"))).join(stored, ["probe", "key"], "left").select(
-            *queries.columns,
-            F.when(hit, F.least("found.depth", "high")).otherwise(F.col("low")).alias("low"),
-            F.when(hit | F.col("probe").isNull(), F.col("high")).otherwise(F.col("probe") - 1).alias("high"),
-            F.coalesce("found", "edge").alias("edge"),
-        )
-    probe = F.coalesce("edge.depth", zero) + 1
-    last = state.withColumn("probe", probe).withColumn("key", _at(probe)).join(first, ["probe", "key"], "left").withColumn("edge", F.coalesce("found", "edge"))
-    own = F.slice("path", (F.col("edge.top") + 2).cast("int"), F.size("edge.turns"))
-    same = F.size(F.filter(F.zip_with(own, "edge.turns", lambda a, b: a.eqNullSafe(b)), lambda s: s))
-    return last.select(*queries.columns, F.coalesce(F.col("edge.top") + same, zero).alias("leaves"), F.col("edge.node").alias("edge"))
-
-
-def build(conversations: DataFrame) -> DataFrame:
-    """The compacted trie of conversations (see :func:`paths`), no two of which
-    are equal: ``node``, ``depth`` (of its lower end), ``top`` (of the node
-    above) and ``path``, which leads to it.
-
-    Conversations are inserted in batches. Of those that leave the trie at the
-    same place with the same next turn, one that a hash picks goes into the
-    batch and the others wait, so every round inserts at all places at once,
-    and the number of rounds grows with the logarithm of the table."""
-    longest = conversations.agg(F.max("length")).first()[0] or 0
-    zero, unknown = F.lit(0).cast("long"), F.lit(None).cast("long")
-    root = conversations.limit(1).select(F.lit("root").alias("node"), zero.alias("depth"), zero.alias("top"), F.slice("path", 1, 1).alias("path"))
-    nodes, waiting = root.checkpoint(), conversations.filter("length > 0")
-    exits = waiting.select("*", zero.alias("leaves"), F.lit(None).cast("string").alias("edge")).checkpoint()
-    while not exits.isEmpty():
-        ended, columns = F.col("leaves") == F.col("length"), ["conv_id", "length", "path", "leaves", "edge"]
-        next_turn = exits.filter(~ended).withColumn("next", _at(F.col("leaves") + 1))
-        picked = next_turn.groupBy("leaves", "next").agg(F.min_by("conv_id", F.xxhash64("conv_id")).alias("conv_id")).select("conv_id")
-        batch = exits.join(picked.union(exits.filter(ended).select("conv_id")), "conv_id", "left_semi").select(columns).checkpoint()
-        # Each place where a conversation leaves or ends inside an edge cuts it.
-        # A node is named by the conversation whose insertion made it: one at
-        # most where it leaves an edge, and one at its own end.
-        cuts = batch.join(nodes.select(F.col("node").alias("edge"), F.col("depth").alias("end")), "edge").filter("leaves < end")
-        cuts = cuts.groupBy("edge", F.col("leaves").alias("depth")).agg(F.min_by(F.struct("conv_id", "path"), "conv_id").alias("by"))
-        upper = F.slice("by.path", 1, (F.col("depth") + 1).cast("int"))
-        points = nodes.select(F.col("node").alias("edge"), "*").union(
-            cuts.select("edge", F.concat(F.lit("fork "), F.col("by.conv_id")), "depth", unknown, upper)
-        )
-        along = Window.partitionBy("edge").orderBy("depth")
-        highest = F.max("top").over(Window.partitionBy("edge"))
-        kept = points.select("node", "depth", F.coalesce(F.lag("depth").over(along), highest).alias("top"), "path")
-        leaves = batch.filter("leaves < length").select(F.concat(F.lit("end "), F.col("conv_id")), "length", "leaves", "path")
-        nodes = kept.union(leaves).checkpoint()
-        waiting = exits.join(batch.select("conv_id"), "conv_id", "left_anti").select("conv_id", "length", "path")
-        exits = locate(nodes, waiting, longest).checkpoint()
-    return nodes
+    return running_totals(hashed, ["conv_id"], [F.col("depth")], {}, {"a": F.col("turn_a"), "b": F.col("turn_b")})
 
 
 def _hash_ids(ended: DataFrame) -> DataFrame:
@@ -188,46 +108,25 @@ def conversation_trie(turns: DataFrame) -> DataFrame:
     shared turns are encoded once, at and below the node. ``ends_sha256`` is the
     hash of the ascending, comma-joined ids of the conversations that end there.
 
-    Equal conversations enter the trie as one. A table without conversations
-    has no nodes."""
+    A table without conversations has no nodes."""
     work_root(turns.sparkSession)
-    every = paths(turns).withColumn("end", _at(F.col("length"))).select("*", F.col("length").alias("depth"), "end.a", "end.b").checkpoint()
-    groups = every.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n_ends"), F.min("conv_id").alias("first_end")).checkpoint()
-    nodes = build(every.join(groups.select(F.col("first_end").alias("conv_id")), "conv_id", "left_semi").select("conv_id", "length", "path").checkpoint())
-
-    own, above = _at(F.col("depth")), _at(F.col("top"))
-    nodes = nodes.select("*", own["a"].alias("a"), own["b"].alias("b"), above["a"].alias("top_a"), above["b"].alias("top_b"), (own["chars"] - above["chars"]).alias("chars"))
-    children = nodes.filter("depth > 0").groupBy(F.col("top").alias("depth"), F.col("top_a").alias("a"), F.col("top_b").alias("b")).agg(F.count(F.lit(1)).alias("children"))
-    hashes = _hash_ids(every.join(groups.filter("n_ends > 1").select(*_KEY), _KEY, "left_semi"))
-    nodes = (
-        nodes.join(children, _KEY, "left")
-        .join(groups, _KEY, "left")
-        .join(hashes, _KEY, "left")
-        .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256)))
-        .fillna(0, ["children", "n_ends"])
-        .checkpoint()
-    )
-    # Every node adds to itself and to the nodes above it.
-    leaf = (F.col("children") == 0).cast("long").alias("leaf")
-    steps = nodes.select("node", "n_ends", "first_end", leaf, F.posexplode("path").alias("depth", "step"))
-    upward = steps.select("node", "n_ends", "first_end", "leaf", F.col("depth").cast("long").alias("depth"), "step.a", "step.b")
-    upward = upward.join(nodes.select(F.col("node").alias("above"), *_KEY), _KEY).select("node", "above", "n_ends", "first_end", "leaf").checkpoint()
-    counts = upward.groupBy(F.col("above").alias("node")).agg(F.sum("n_ends").alias("n_convs"), F.min("first_end").alias("conv_id"), F.sum("leaf").alias("n_leaves"))
-    nodes = nodes.join(counts, "node").withColumn("saved", (F.col("n_convs") - 1) * F.col("chars")).checkpoint()
-    saved = upward.join(nodes.select("node", "saved"), "node").groupBy(F.col("above").alias("node")).agg(F.sum("saved").alias("all_saved"))
-    parents = nodes.select(F.col("depth").alias("top"), F.col("a").alias("top_a"), F.col("b").alias("top_b"), F.col("conv_id").alias("parent"))
-    nodes = nodes.join(saved, "node").join(parents, ["top", "top_a", "top_b"])
-    # A node stands for its whole edge: one row for each depth on it.
-    at, top, end = F.col("at"), F.col("top"), F.col("at") == F.col("depth")
-    rows = nodes.withColumn("at", F.explode(F.sequence(F.least(top + 1, "depth"), "depth")))
-    before = F.greatest(at - 1, top)
-    return rows.select(
-        "conv_id",
-        at.alias("depth"),
-        F.when(at > top, F.when(at == top + 1, F.col("parent")).otherwise(F.col("conv_id"))).alias("parent_conv_id"),
-        "n_convs",
-        F.when(end, F.col("children")).otherwise(1).alias("n_children"),
-        "n_leaves",
-        (F.col("all_saved") - (F.col("n_convs") - 1) * (_at(before)["chars"] - _at(top)["chars"])).alias("saved_tokens"),
-        F.when(end, F.col("ends_sha256")).otherwise(hashlib.sha256().hexdigest()).alias("ends_sha256"),
+    every = paths(turns).checkpoint()
+    nodes = every.groupBy(*_KEY).agg(
+        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), *[F.max(c).alias(c) for c in ("turn_a", "turn_b", "chars")]
     )
+    # Without its last turn, a node's sequence is that of its parent.
+    above = [F.col("depth") - 1, F.col("a").bitwiseXOR(F.col("turn_a")), F.col("b").bitwiseXOR(F.col("turn_b"))]
+    nodes = nodes.select("*", *[c.alias(f"above_{k}") for c, k in zip(above, _KEY, strict=True)]).drop("turn_a", "turn_b")
+    children = nodes.groupBy(*[F.col(f"above_{k}").alias(k) for k in _KEY]).agg(F.count(F.lit(1)).alias("n_children"))
+    nodes = nodes.join(children, _KEY, "left").fillna(0, ["n_children"]).checkpoint()
+
+    owned = nodes.select("conv_id", "depth", ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"), (F.col("n_children") == 0).cast("long").alias("leaf"))
+    steps = every.select("conv_id", *_KEY).join(owned, ["conv_id", "depth"], "left").fillna(0, ["saved", "leaf"])
+    below = running_totals(steps, ["conv_id"], [F.col("depth").desc()], {"saved_tokens": F.col("saved"), "n_leaves": F.col("leaf")})
+    sums = below.groupBy(*_KEY).agg(F.sum("saved_tokens").alias("saved_tokens"), F.sum("n_leaves").alias("n_leaves"))
+
+    ends = every.groupBy("conv_id").agg(F.max(F.struct(*_KEY)).alias("end")).select("end.*", "conv_id")
+    parents = nodes.select(*[F.col(k).alias(f"above_{k}") for k in _KEY], F.col("conv_id").alias("parent_conv_id"))
+    found = nodes.join(sums, _KEY).join(_hash_ids(ends), _KEY, "left").join(parents, [f"above_{k}" for k in _KEY], "left")
+    ends_sha256 = F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256")
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends_sha256)

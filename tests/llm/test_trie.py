@@ -50,3 +50,17 @@ def test_trie_matches_a_plain_count(spark):
 def test_no_conversations(spark):
     table = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert trie.conversation_trie(trie.number_turns(table)).count() == 0
+
+
+def test_work_does_not_take_more_jobs_for_more_conversations(spark):
+    """Made-up turns that fork at every depth. Each job's plan costs memory, so
+    their number must not grow with the table."""
+    context, jobs = spark.sparkContext, []
+    for size in (4, 256):
+        rows = [(c, 9 - t, "user", str(c >> t)) for c in range(size) for t in range(10)]
+        table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+        context.setJobGroup(f"trie of {size}", "")
+        trie.conversation_trie(trie.number_turns(table)).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"trie of {size}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 5
