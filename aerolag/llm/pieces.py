@@ -22,6 +22,7 @@ from aerolag.llm.common import id_and_text, slices
 
 BEST = 4
 _WORDS_KEPT = 600_000
+_WAYS_KEPT = 100_000
 _EDIT = pa.struct([("at", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _OTHER = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _SCHEMA = (
@@ -58,6 +59,7 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self.pieces = {p: (np.uint32(i).tobytes(), float(self.scores[i])) for p, i in self.ids.items()}
         self.known: dict[str, tuple[bytes, float]] = {}
+        self.ways: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
         # The same table for whole arrays: sorted hashes of pieces, their ids and scores.
         names = sorted(self.ids, key=len)
         keys = np.concatenate([self._hashes(_codes([n for n in names if len(n) == k]), k)[:, 0] for k in sorted({len(n) for n in names})])
@@ -210,6 +212,19 @@ class PieceModel:
                 solved = self._solve_equal([" " + w for w in part]) if size <= 30 else [None] * len(part)
                 self.known.update((w, r or self._solve(" " + w)) for w, r in zip(part, solved, strict=True))
 
+    def _next_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n - 1`` segmentations of a known word after its best, and how far
+        they fall behind it. They are kept, as texts share their closest words."""
+        found = self.ways.get((word, n))
+        if found is None:
+            best = tuple(np.frombuffer(self.known[word][0], "<u4").tolist())
+            top = float(self.scores[list(best)].sum())
+            found = [(max(0.0, top - s), i) for s, i in self.segmentations(" " + word, n) if i != best][: n - 1]
+            if len(self.ways) >= _WAYS_KEPT:
+                self.ways.clear()
+            self.ways[word, n] = found
+        return found
+
     def encode(self, text: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and the next ``n - 1``
         segmentations as edits of the best: ids removed and put in at places."""
@@ -232,10 +247,7 @@ class PieceModel:
                 ends = np.cumsum([len(h[0]) // 4 for h in held])
             size = len(held[k][0]) // 4
             at = int(ends[k]) - size
-            best = tuple(np.frombuffer(held[k][0], "<u4").tolist())
-            options = [(s, i) for s, i in self.segmentations(" " + words[k], n) if i != best][: n - 1]
-            top = float(self.scores[list(best)].sum())
-            turns = [(0.0, ())] + [(max(0.0, top - s), ({"at": at, "removed": size, "ids": list(i)},)) for s, i in options]
+            turns = [(0.0, ())] + [(lost, ({"at": at, "removed": size, "ids": list(i)},)) for lost, i in self._next_best(words[k], n)]
             ranked = heapq.nsmallest(n, [(a + b, x + y) for a, x in ranked for b, y in turns], key=lambda r: r[0])
         return ids, score, [{"score": score - lost, "edits": list(edits)} for lost, edits in ranked[1:]]
 
