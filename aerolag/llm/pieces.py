@@ -60,12 +60,24 @@ class PieceModel:
         self.pieces = {p: (np.uint32(i).tobytes(), float(self.scores[i])) for p, i in self.ids.items()}
         self.known: dict[str, tuple[bytes, float]] = {}
         self.ways: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
-        # The same table for whole arrays: sorted hashes of pieces, their ids and scores.
-        names = sorted(self.ids, key=len)
-        keys = np.concatenate([self._hashes(_codes([n for n in names if len(n) == k]), k)[:, 0] for k in sorted({len(n) for n in names})])
+        # The same table for whole arrays: sorted hashes of all beginnings of pieces,
+        # with the id of those that are pieces themselves (else -1) and its score.
+        starts: dict[int, set[str]] = {}
+        for name in self.ids:
+            for size in range(1, len(name) + 1):
+                starts.setdefault(size, set()).add(name[:size])
+        names = [n for some in starts.values() for n in some]
+        keys = []
+        for some in starts.values():
+            hashes = np.uint64(0)
+            for codes in _codes(list(some)).T:
+                hashes = _hash(hashes, codes)
+            keys.append(hashes)
+        keys, ids = np.concatenate(keys), np.array([self.ids.get(n, -1) for n in names])
         order = np.argsort(keys)
-        self.keys, self.key_ids = keys[order], np.array([self.ids[n] for n in names], "<u4")[order]
+        self.keys, self.key_ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(ids[order], -1)
         self.key_scores = self.scores[self.key_ids]
+        self.key_from = np.searchsorted(self.keys, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
 
     def _spell(self, character: str) -> tuple[bytes, float]:
         """A character in byte pieces."""
@@ -152,65 +164,91 @@ class PieceModel:
             path.append(ids)
         return b"".join(reversed(path)), first[size] - second[size]
 
-    @staticmethod
-    def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of all stretches of ``size`` characters in each row."""
-        out = np.full((len(codes), codes.shape[1] - size + 1), size, np.uint64)
-        for k in range(size):
-            out = (out ^ codes[:, k : k + out.shape[1]]) * np.uint64(0x9E3779B97F4A7C15)
-            out ^= out >> np.uint64(29)
-        return out
-
-    def _solve_equal(self, words: list[str]) -> list[tuple[bytes, float] | None]:
-        """What ``_solve`` gives, for many words of one length at once; None for
-        words with a character that has no piece."""
-        codes = _codes(words)
-        count, size = codes.shape
-        first, second = np.zeros((size + 1, count)), np.full((size + 1, count), -np.inf)
-        back, chosen = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), "<u4")
-        first[1:] = -np.inf
-        plain = np.ones(count, bool)
-        found = {}
-        for length in range(1, min(size, self.longest) + 1):
-            hashes = self._hashes(codes, length)
-            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            held = self.keys[at] == hashes
-            found[length] = np.where(held, self.key_scores[at], -np.inf), self.key_ids[at]
-            if length == 1:
-                plain = held.all(1)
-        for end in range(1, size + 1):
-            for length in range(min(end, self.longest), 0, -1):
-                start = end - length
-                score, ids = (x[:, start] for x in found[length])
-                total, other = first[start] + score, second[start] + score
-                better = total > first[end]
-                second[end] = np.where(better, np.maximum(first[end], other), np.maximum(second[end], total))
-                first[end] = np.where(better, total, first[end])
-                back[end] = np.where(better, start, back[end])
-                chosen[end] = np.where(better, ids, chosen[end])
-        path, here, filled, rows = np.zeros((count, size), "<u4"), np.full(count, size), np.full(count, size), np.arange(count)
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where hashes stand in ``keys``, and whether they do."""
+        at = self.key_from[hashes >> np.uint64(46)]
+        low = np.flatnonzero(self.keys[at] < hashes)
+        while len(low):
+            at[low] += 1
+            low = low[self.keys[at[low]] < hashes[low]]
+        return at, self.keys[at] == hashes
+
+    def _lattices(self, codes: np.ndarray, sizes: np.ndarray) -> tuple[list[tuple], list[bytes]]:
+        """The pieces in many words, whose characters are the columns of
+        ``codes``. For each length of piece: the words, scores and ids of its
+        pieces by start, and where each start begins. Ids beyond the vocabulary
+        stand for characters in byte pieces, which follow."""
+        width, count = codes.shape
+        codes, found = codes.ravel(), []
+        at = np.flatnonzero(np.arange(width)[:, None] < sizes)
+        hashes = _hash(np.uint64(0), codes[at])
+        key, held = self._find(hashes)
+        ids, scores = np.where(held, self.key_ids[key], -1), self.key_scores[key]
+        missing = np.flatnonzero(ids < 0)
+        characters, which = np.unique(codes[at[missing]], return_inverse=True)
+        spelled = [self._spell(chr(c)) for c in characters.tolist()]
+        ids[missing], scores[missing] = len(self.scores) + which, np.array([s[1] for s in spelled])[which]
+        hits = at, scores, ids
+        while True:
+            found.append((hits[0] % count, *hits[1:], np.searchsorted(hits[0], np.arange(width + 1) * count)))
+            # Only beginnings of pieces can go on to longer ones.
+            going = np.flatnonzero(held & (at + len(found) * count < len(codes)))
+            if not len(going):
+                return found, [s[0] for s in spelled]
+            at = at[going]
+            hashes = _hash(hashes[going], codes[at + len(found) * count])
+            key, held = self._find(hashes)
+            whole = np.flatnonzero(held & (self.key_ids[key] >= 0))
+            hits = at[whole], self.key_scores[key[whole]], self.key_ids[key[whole]]
+
+    def _solve_short(self, words: list[str]) -> list[tuple[bytes, float]]:
+        """What ``_solve`` gives, for many words of about one length at once."""
+        sizes = np.array([len(w) for w in words])
+        width, count = int(sizes.max()), len(words)
+        lattices, spelled = self._lattices(np.ascontiguousarray(_codes([w.ljust(width) for w in words]).T), sizes)
+        first, second = np.full((width + 1, count), -np.inf), np.full((width + 1, count), -np.inf)
+        back, chosen = np.zeros((width + 1, count), np.int64), np.zeros((width + 1, count), "<u4")
+        first[0] = 0.0
+        for end in range(1, width + 1):
+            top, low = first[end], second[end]
+            for length in range(min(end, len(lattices)), 0, -1):
+                start, (rows, scores, ids, begins) = end - length, lattices[length - 1]
+                here = slice(begins[start], begins[start + 1])
+                rows = rows[here]
+                if len(rows):
+                    total, other = first[start][rows] + scores[here], second[start][rows] + scores[here]
+                    best = top[rows]
+                    better = total > best
+                    low[rows] = np.where(better, np.maximum(best, other), np.maximum(low[rows], total))
+                    top[rows] = np.maximum(best, total)
+                    won = rows[better]
+                    back[end][won], chosen[end][won] = start, ids[here][better]
+        path, here, filled, rows = np.zeros((count, width), "<u4"), sizes.copy(), np.full(count, width), np.arange(count)
         while len(rows):
             filled[rows] -= 1
             path[rows, filled[rows]] = chosen[here[rows], rows]
             here[rows] = back[here[rows], rows]
             rows = rows[here[rows] > 0]
-        data, width = path.tobytes(), 4 * size
-        gaps = (first[size] - np.maximum(second[size], -1e300)).tolist()
-        starts = (4 * filled).tolist()
-        return [(data[i * width + starts[i] : (i + 1) * width], gaps[i]) if ok else None for i, ok in enumerate(plain.tolist())]
+        data, columns = path.tobytes(), np.arange(count)
+        gaps = (first[sizes, columns] - np.maximum(second[sizes, columns], -1e300)).tolist()
+        solved = [data[a:b] for a, b in zip((4 * (columns * width + filled)).tolist(), (4 * width * (columns + 1)).tolist(), strict=True)]
+        known = len(self.scores)
+        for row in np.flatnonzero((path >= known).any(1)).tolist():
+            solved[row] = b"".join([spelled[i - known] if i >= known else np.uint32(i).tobytes() for i in path[row, filled[row] :].tolist()])
+        return list(zip(solved, gaps, strict=True))
 
     def learn(self, words: set[str]) -> None:
-        """Solve words that are not known yet; short ones by length, together."""
+        """Solve words that are not known yet; short ones of like length together."""
         if len(self.known) + len(words) > _WORDS_KEPT:
             self.known.clear()
-        by_size: dict[int, list[str]] = {}
+        alike: dict[int, list[str]] = {}
         for word in words.difference(self.known):
-            by_size.setdefault(len(word) + 1, []).append(word)
-        for size, some in by_size.items():
+            alike.setdefault(len(word) // 4, []).append(word)
+        for size, some in alike.items():
             for at in range(0, len(some), 20_000):
-                part = some[at : at + 20_000]
-                solved = self._solve_equal([" " + w for w in part]) if size <= 30 else [None] * len(part)
-                self.known.update((w, r or self._solve(" " + w)) for w, r in zip(part, solved, strict=True))
+                part = [" " + w for w in some[at : at + 20_000]]
+                solved = self._solve_short(part) if size < 8 else map(self._solve, part)
+                self.known.update(zip(some[at : at + 20_000], solved, strict=True))
 
     def _next_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n - 1`` segmentations of a known word after its best, and how far
@@ -278,6 +316,12 @@ def _split(text: str) -> list[str]:
     return joined
 
 
+def _hash(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of text, each with one more character."""
+    hashes = (hashes ^ codes) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def _codes(words: list[str]) -> np.ndarray:
     """The code points of words of one length, a row for each."""
     return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
