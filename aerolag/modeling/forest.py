@@ -288,10 +288,12 @@ class ForestRegressor(RandomForestRegressor):
         seed = self.getSeed() % (1 << 64)  # one that was not set can be negative
         work_root(spark)
         rows = dataset.select(self.getFeaturesCol(), F.col(self.getLabelCol()).cast("double"))
-        one = rows.first()
-        if one is None:
+        # Counted first: rows that are to be cached are then made by all tasks at
+        # once, while the first row alone takes a whole partition in one task.
+        total = rows.count()
+        if not total:
             raise ValueError("a forest needs rows to learn from")
-        cells = _Cells(_edges(rows.select(self.getFeaturesCol()), rows.count(), one[0].size, self.getMaxBins()))
+        cells = _Cells(_edges(rows.select(self.getFeaturesCol()), total, rows.first()[0].size, self.getMaxBins()))
         blocks = _store(rows, cells, f"{run_dir(spark, 'forest')}/rows")
 
         shape = trees, (2 << depth) - 1

@@ -62,3 +62,13 @@ def test_a_seed_can_be_negative(spark):
     rows = spark.createDataFrame([(float(i > 9), Vectors.dense([float(i), 1.0])) for i in range(20)], ["label", "features"])
     model = ForestRegressor(featureSubsetStrategy="all", numTrees=2, maxDepth=1, seed=-7).fit(rows)
     assert isinstance(model, ForestModel) and model.transform(rows).count() == 20
+
+
+def test_all_rows_are_made_together_before_one_is_looked_at(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i > 9), Vectors.dense([float(i), 1.0])) for i in range(20)], ["label", "features"])
+    calls = []
+    for name in ("count", "first"):
+        run = getattr(type(rows), name)
+        monkeypatch.setattr(type(rows), name, lambda self, run=run, name=name: calls.append(name) or run(self))
+    ForestRegressor(featureSubsetStrategy="all", numTrees=1, maxDepth=1, seed=1).fit(rows)
+    assert calls.index("count") < calls.index("first")
